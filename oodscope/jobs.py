@@ -246,3 +246,125 @@ SELECT method, implementation, phase, count(*) AS n, avg(time_s) AS mean_time_s,
   avg(delta_mem_mib) AS mean_delta_mem_mib, avg(peak_mem_mib) AS mean_peak_mem_mib
 FROM (SELECT DISTINCT ON (profile_id) * FROM cost_samples) GROUP BY ALL
 """
+
+
+# Manifests and samples.
+
+from oodscope.sources import manifests as mf  # noqa: E402
+from oodscope.plans import sweep as sw  # noqa: E402
+from oodscope.operators import shaping as sh  # noqa: E402
+
+
+def _samples(spark, root):
+    return mf.ingest_manifests(_t(spark, root, "manifest_lines"), _t(spark, root, "dataset_splits"))
+
+
+def ingest_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Typed samples parsed from every catalogued manifest."""
+    return _samples(spark, root)
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Samples per (dataset, split, label) and their share."""
+    return mf.class_balance(_samples(spark, root))
+
+
+def head_limit_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The first 1,000 kept samples of each manifest."""
+    return mf.head_limit_samples(mf.samples_with_manifest(_t(spark, root, "manifest_lines"),
+                                                          _t(spark, root, "dataset_splits")), 1000)
+
+
+def soft_labels(spark: SparkSession, root: str) -> DataFrame:
+    """One-hot or uniform soft labels for parsed samples."""
+    return mf.soft_labels(_samples(spark, root), _t(spark, root, "dataset_splits"))
+
+
+def benchmark_roles(spark: SparkSession, root: str) -> DataFrame:
+    """ID, near or far role of every test sample per ID dataset."""
+    return mf.benchmark_roles(_samples(spark, root), _t(spark, root, "ood_benchmarks"))
+
+
+def balanced_fit_subset(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded class-balanced subset of ID training samples (200 per class, 200,000 total)."""
+    return mf.balanced_fit_subset(_samples(spark, root), _t(spark, root, "dataset_splits"),
+                                  per_class=200, max_samples=200_000, seed=0)
+
+
+# Sweep bookkeeping.
+
+def resume_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Registry runs whose stored results are missing or incomplete."""
+    return sw.resume_sweep(_t(spark, root, "sweep_runs"), _t(spark, root, "run_results"),
+                           _t(spark, root, "ood_benchmarks"))
+
+
+def sweep_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Complete, incomplete, missing and scored runs per ID dataset and method."""
+    return sw.sweep_progress(_t(spark, root, "sweep_runs"), _t(spark, root, "run_results"),
+                             _t(spark, root, "ood_benchmarks"), _t(spark, root, "run_scores"))
+
+
+def flatten_run_params(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (run, init parameter) with its JSON value text."""
+    return sw.flatten_run_params(_t(spark, root, "sweep_runs"))
+
+
+def pack_score_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """One ordered score array per (run, dataset, split)."""
+    from oodscope.sources.results import pack_scores
+    return pack_scores(_t(spark, root, "run_scores"))
+
+
+def upsert_run_results(spark: SparkSession, root: str) -> DataFrame:
+    """Stored results with re-evaluated runs replaced by their new rows."""
+    return sw.upsert_run_results(_t(spark, root, "run_results"), evaluate_scores(spark, root))
+
+
+def holdout_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Each method's run chosen on validation halves, with its test AUROC."""
+    return sw.holdout_model_selection(*_score_tables(spark, root))
+
+
+def expand_method_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every (ID dataset, model, pack, method, parameters) run of the sweep grid."""
+    heads = _t(spark, root, "classifier_heads").select("id_dataset", "model").distinct()
+    logit_models = _t(spark, root, "logit_rows").select("id_dataset", "model").distinct()
+    models = (heads.withColumn("family", F.lit("feature"))
+              .unionByName(logit_models.join(heads, on=["id_dataset", "model"], how="left_anti")
+                           .withColumn("family", F.lit("logit"))))
+    return sw.expand_method_grid(spark, _t(spark, root, "ood_benchmarks"), models,
+                                 _t(spark, root, "layer_packs"))
+
+
+# Shaping.
+
+def react_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ReAct clipping thresholds per model and quantile level."""
+    return sh.react_threshold(_t(spark, root, "activations"), _t(spark, root, "layer_packs"))
+
+
+def approx_react_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """ReAct thresholds from quantile sketches."""
+    return sh.approx_react_threshold(_t(spark, root, "activations"), _t(spark, root, "layer_packs"))
+
+
+def _shaped(spark, root, mode):
+    return sh.shaped_energy_scores(spark, _t(spark, root, "activations"),
+                                   _t(spark, root, "layer_packs"),
+                                   _t(spark, root, "classifier_heads"), mode)
+
+
+def react_energy_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Energy after ReAct clipping, per row and level."""
+    return _shaped(spark, root, "react")
+
+
+def ash_energy_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Energy after ASH pruning and rescaling, per row and level."""
+    return _shaped(spark, root, "ash")
+
+
+def scale_energy_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Energy after SCALE rescaling, per row and level."""
+    return _shaped(spark, root, "scale")

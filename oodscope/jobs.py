@@ -368,3 +368,64 @@ def ash_energy_scores(spark: SparkSession, root: str) -> DataFrame:
 def scale_energy_scores(spark: SparkSession, root: str) -> DataFrame:
     """Energy after SCALE rescaling, per row and level."""
     return _shaped(spark, root, "scale")
+
+
+# Feature detectors.
+
+from oodscope.operators import gaussian as gs  # noqa: E402
+from oodscope.operators import neighbors as nb  # noqa: E402
+
+
+def _feat(spark, root):
+    return _t(spark, root, "activations"), _t(spark, root, "layer_packs")
+
+
+def mahalanobis_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest class Mahalanobis distance under a shared covariance."""
+    return gs.mahalanobis_scores(spark, *_feat(spark, root), _t(spark, root, "dataset_splits"))
+
+
+def rmds_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Relative Mahalanobis distance."""
+    return gs.rmds_scores(spark, *_feat(spark, root), _t(spark, root, "dataset_splits"))
+
+
+def she_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Simplified Hopfield energy."""
+    return gs.she_scores(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))
+
+
+def vim_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Virtual-logit matching scores per principal-variance level."""
+    return gs.vim_scores(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))
+
+
+def odin_scores(spark: SparkSession, root: str) -> DataFrame:
+    """ODIN scores per temperature and step size."""
+    return gs.odin_scores(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))
+
+
+def feature_perturbation(spark: SparkSession, root: str) -> DataFrame:
+    """Perturbed Mahalanobis, relative Mahalanobis and Hopfield-energy scores."""
+    return gs.feature_perturbation(spark, *_feat(spark, root), _t(spark, root, "dataset_splits"),
+                                   _t(spark, root, "classifier_heads"))
+
+
+def class_gaussian_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class means and counts of ID training features for every 'full'-pack layer."""
+    return gs.class_gaussian_fit(*_feat(spark, root), _t(spark, root, "dataset_splits"))
+
+
+def pca_subspace(spark: SparkSession, root: str) -> DataFrame:
+    """Eigenvalues and principal dimensions of ID training features per model."""
+    return gs.pca_subspace(spark, *_feat(spark, root))
+
+
+def dknn_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Distance to the k-th nearest normalised ID training vector."""
+    return nb.dknn_scores(spark, *_feat(spark, root))
+
+
+def fisher_pack_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fisher combination of per-layer kNN p-values over each layer pack."""
+    return nb.fisher_pack_scores(spark, *_feat(spark, root))

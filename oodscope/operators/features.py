@@ -73,7 +73,8 @@ def _head_logits_join(rows: DataFrame, heads: DataFrame) -> DataFrame:
     return g.select(*ROW_COLUMNS, F.transform("_z", lambda s: s["z"]).alias("logits"))
 
 
-def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame) -> DataFrame:
+def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame,
+                keep_activation: bool = False) -> DataFrame:
     """logits = W h + b for rows whose width matches their model's head.
 
     Heads under the broadcast limit go through a NumPy matrix product per
@@ -81,7 +82,10 @@ def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame) -> DataF
     """
     heads = dedup_heads(heads)
     if estimated_bytes(heads, "weights") > max_state_bytes(spark):
-        return _head_logits_join(rows, heads)
+        out = _head_logits_join(rows, heads)
+        if keep_activation:
+            out = out.join(rows.select("feat_id", "activation"), on="feat_id")
+        return out
     bc = broadcast_state(spark, collect_heads(heads))
 
     def fn(key, part: pd.DataFrame):
@@ -96,10 +100,14 @@ def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame) -> DataF
         Z = stack(part["activation"].values) @ W.T + b
         out = part[ROW_COLUMNS].copy()
         out["logits"] = list(Z)
+        if keep_activation:
+            out["activation"] = part["activation"].values
         return out
 
     schema = ("feat_id long, id_dataset string, model string, dataset string, split string, "
               "sample_id long, label int, logits array<double>")
+    if keep_activation:
+        schema += ", activation array<float>"
     return map_by_key(rows.select(*ROW_COLUMNS, "activation"), ["id_dataset", "model"], schema, fn)
 
 

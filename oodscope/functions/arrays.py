@@ -28,19 +28,32 @@ def dot(a: Column, b: Column) -> Column:
     return array_sum(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")))
 
 
+def _lse_step(acc: Column, x: Column) -> Column:
+    """Streaming log-sum-exp: keep the running maximum m and sum s of exp(x - m)."""
+    return F.when(x > acc["m"], F.struct(x.alias("m"), (acc["s"] * F.exp(acc["m"] - x) + 1).alias("s"))) \
+        .otherwise(F.struct(acc["m"].alias("m"), (acc["s"] + F.exp(x - acc["m"])).alias("s")))
+
+
+def with_softmax_stats(z: Column, finish) -> Column:
+    """One pass over z that yields (m = max z, s = sum exp(z - m)), then `finish(acc)`.
+
+    Later passes run inside `finish`, where m and s are lambda variables, so
+    nothing is recomputed per element however the optimizer merges projections.
+    """
+    z = z.cast("array<double>")
+    init = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("s"))
+    return F.aggregate(z, init, _lse_step, finish)
+
+
 def logsumexp(z: Column) -> Column:
-    """ln sum exp(z), shifted by the maximum so that large magnitudes stay finite."""
-    m = F.array_max(z)
-    return m + F.log(F.aggregate(z, F.lit(0.0).cast("double"),
-                                 lambda acc, x: acc + F.exp(x - m)))
+    """ln sum exp(z), computed with a running maximum so that large magnitudes stay finite."""
+    return with_softmax_stats(z, lambda acc: acc["m"] + F.log(acc["s"]))
 
 
 def softmax(z: Column) -> Column:
-    """Softmax of a logit array, computed with a max shift."""
-    m = F.array_max(z)
-    e = F.transform(z, lambda x: F.exp(x - m))
-    total = array_sum(e)
-    return F.transform(e, lambda x: x / total)
+    """Softmax of a logit array, shifted by the maximum."""
+    zd = z.cast("array<double>")
+    return with_softmax_stats(z, lambda acc: F.transform(zd, lambda x: F.exp(x - acc["m"]) / acc["s"]))
 
 
 def argmax(z: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oodscope.config import max_state_bytes
@@ -34,7 +34,7 @@ def select_pack_layers(acts: DataFrame, packs: DataFrame) -> DataFrame:
 
 def pooled(activation: Column, shape: Column) -> Column:
     """Channel means of a [C, ...] map, token means of a [T, D] map, or the vector itself."""
-    a = activation.cast("array<double>")
+    a = activation
     ndim = F.size(shape)
     c0 = F.element_at(shape, 1).cast("int")
     spatial = (F.size(activation) / c0).cast("int")
@@ -48,7 +48,8 @@ def pooled(activation: Column, shape: Column) -> Column:
         F.sequence(F.lit(0), d - 1),
         lambda j: F.aggregate(F.sequence(F.lit(0), t - 1), F.lit(0.0),
                               lambda acc, i: acc + F.element_at(a, i * d + j + 1)) / t)
-    return (F.when(ndim == 1, a).when(ndim == 2, token_mean).otherwise(channel_mean))
+    return (F.when(ndim == 1, activation.cast("array<double>")).when(ndim == 2, token_mean)
+            .otherwise(channel_mean))
 
 
 def pool_features(acts: DataFrame) -> DataFrame:
@@ -114,8 +115,8 @@ def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame,
 def first_per_sample(df: DataFrame, id_col: str) -> DataFrame:
     """Keep the row with the smallest id per (id_dataset, model, dataset, split, sample_id)."""
     keys = ["id_dataset", "model", "dataset", "split", "sample_id"]
-    firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-    return df.join(firsts, on=[*keys, id_col], how="left_semi")
+    w = Window.partitionBy(*keys).orderBy(id_col)
+    return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 
 
 POOL_FEATURES_SQL = """

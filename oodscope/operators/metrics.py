@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oodscope.functions.lineage import materialize
 from oodscope.functions.prefix import running_sums
 from oodscope.operators.catalog import distinct_pairs
 
@@ -104,7 +105,7 @@ def evaluate_scores(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: Da
     Null and NaN scores are excluded and counted in n_null.
     """
     keys = ["uid", "ood_dataset"]
-    rows = role_rows(run_scores, sweep_runs, benchmarks)
+    rows = materialize(role_rows(run_scores, sweep_runs, benchmarks))
     counts = rows.groupBy(*keys).agg(
         F.count(F.when(usable(F.col("score")) & (F.col("is_ood") == 0), 1)).alias("n_id"),
         F.count(F.when(usable(F.col("score")) & (F.col("is_ood") == 1), 1)).alias("n_ood"),

@@ -60,8 +60,23 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return path
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+
+    A local session without one gets a fresh scratch folder; a cluster must
+    name a shared folder, since executors cannot see a machine-local one.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path
+    if sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="oodscope-ckpt-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint folder for one run of a job."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -17,6 +17,11 @@ from oodscope.operators import validation as va
 from oodscope.operators import features as fe
 from oodscope.plans import benchmarks as bm
 from oodscope.sources.tables import read_table
+from oodscope.sources import manifests as mf
+from oodscope.plans import sweep as sw
+from oodscope.operators import shaping as sh
+from oodscope.operators import gaussian as gs
+from oodscope.operators import neighbors as nb
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -250,9 +255,6 @@ FROM (SELECT DISTINCT ON (profile_id) * FROM cost_samples) GROUP BY ALL
 
 # Manifests and samples.
 
-from oodscope.sources import manifests as mf  # noqa: E402
-from oodscope.plans import sweep as sw  # noqa: E402
-from oodscope.operators import shaping as sh  # noqa: E402
 
 
 def _samples(spark, root):
@@ -372,8 +374,6 @@ def scale_energy_scores(spark: SparkSession, root: str) -> DataFrame:
 
 # Feature detectors.
 
-from oodscope.operators import gaussian as gs  # noqa: E402
-from oodscope.operators import neighbors as nb  # noqa: E402
 
 
 def _feat(spark, root):
@@ -429,3 +429,17 @@ def dknn_scores(spark: SparkSession, root: str) -> DataFrame:
 def fisher_pack_scores(spark: SparkSession, root: str) -> DataFrame:
     """Fisher combination of per-layer kNN p-values over each layer pack."""
     return nb.fisher_pack_scores(spark, *_feat(spark, root))
+
+
+# Streams.
+
+def streaming_score_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving scores ingested exactly once into a score store."""
+    from oodscope.streaming.score_ingest import streaming_score_ingest as run
+    return run(spark, root)
+
+
+def streaming_msp_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly row and low-confidence counts over arriving logit rows."""
+    from oodscope.streaming.msp_alerts import streaming_msp_alerts as run
+    return run(spark, root)

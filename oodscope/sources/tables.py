@@ -15,3 +15,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` under `root`."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read table `name` as a stream of arriving Parquet files.
+
+    A table stored as a folder is watched for new files; a table stored as one
+    file is matched by a pattern so that the stream source sees its folder.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    head, tail = os.path.split(path)
+    return reader.parquet(os.path.join(head, tail[:-1] + f"[{tail[-1]}]"))

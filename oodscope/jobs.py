@@ -18,6 +18,7 @@ from oodscope.operators import features as fe
 from oodscope.plans import benchmarks as bm
 from oodscope.sources.tables import read_table
 from oodscope.sources import manifests as mf
+from oodscope.operators.catalog import class_counts as _class_counts
 from oodscope.plans import sweep as sw
 from oodscope.operators import shaping as sh
 from oodscope.operators import gaussian as gs
@@ -443,3 +444,40 @@ def streaming_msp_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly row and low-confidence counts over arriving logit rows."""
     from oodscope.streaming.msp_alerts import streaming_msp_alerts as run
     return run(spark, root)
+
+
+# Images.
+
+def _images(spark, root, fail_fast=False):
+    from oodscope.sources import images as im
+    return im.ingest_images(_samples(spark, root), _t(spark, root, "image_blobs"), fail_fast)
+
+
+def ingest_images(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded RGB pixels per sample, with missing and broken files marked."""
+    return _images(spark, root).drop("path")
+
+
+def cross_split_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Identical image files shared between (dataset, split) pairs."""
+    from oodscope.sources import images as im
+    return im.cross_split_overlap(_samples(spark, root), _t(spark, root, "image_blobs"))
+
+
+def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised tensors of every benchmark image under each ID dataset's constants.
+
+    Each ID dataset's own train, val and test images and the test images of
+    its paired OOD datasets are preprocessed with the ID dataset's constants.
+    """
+    from oodscope.sources import images as im
+    splits = _t(spark, root, "dataset_splits")
+    decoded = _images(spark, root).where(F.col("status") == "ok")
+    roles = mf.benchmark_roles(_samples(spark, root), _t(spark, root, "ood_benchmarks"))
+    ood = decoded.join(roles.select("id_dataset", "dataset", "sample_id"),
+                       on=["dataset", "sample_id"]).where(F.col("split") == "test")
+    own = (decoded.join(F.broadcast(_class_counts(splits).select(F.col("dataset"))),
+                        on="dataset", how="left_semi")
+           .withColumn("id_dataset", F.col("dataset")).where(F.col("split") != "test"))
+    both = ood.unionByName(own)
+    return im.preprocess_images(both, im.image_constants(spark, splits))

@@ -63,6 +63,7 @@ def streaming_score_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 STREAMING_SCORE_INGEST_SQL = """
-SELECT DISTINCT ON (score_id) score_id, uid, dataset, split, sample_id, score, scored_at
+SELECT DISTINCT ON (score_id) score_id, uid, dataset, split, sample_id, score,
+  scored_at AT TIME ZONE 'UTC' AS scored_at
 FROM run_scores
 """

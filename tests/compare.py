@@ -37,6 +37,8 @@ def _norm(v):
         return {k: _norm(x) for k, x in sorted(v.items())}
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
     try:
         if pd.isna(v):
             return None

@@ -481,3 +481,16 @@ def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
            .withColumn("id_dataset", F.col("dataset")).where(F.col("split") != "test"))
     both = ood.unionByName(own)
     return im.preprocess_images(both, im.image_constants(spark, splits))
+
+
+def sample_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Expected, covered, missing and extra samples per model and dataset split."""
+    from oodscope.plans.coverage import sample_coverage as run
+    return run(_samples(spark, root), _t(spark, root, "activations"), _t(spark, root, "layer_packs"),
+               _t(spark, root, "ood_benchmarks"))
+
+
+def gram_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Gram-matrix deviation per scored sample."""
+    from oodscope.operators.gram import gram_scores as run
+    return run(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))

@@ -494,3 +494,14 @@ def gram_scores(spark: SparkSession, root: str) -> DataFrame:
     """Gram-matrix deviation per scored sample."""
     from oodscope.operators.gram import gram_scores as run
     return run(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))
+
+
+def run_detector_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of every unfinished registry run the sweep computes, per OOD dataset."""
+    from oodscope.plans.detector_sweep import detector_sweep
+    _, metrics = detector_sweep(
+        spark, _t(spark, root, "sweep_runs"), _t(spark, root, "run_results"),
+        _t(spark, root, "ood_benchmarks"), _t(spark, root, "activations"),
+        _t(spark, root, "layer_packs"), _t(spark, root, "classifier_heads"),
+        _t(spark, root, "logit_rows"), _t(spark, root, "dataset_splits"))
+    return metrics

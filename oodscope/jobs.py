@@ -505,3 +505,8 @@ def run_detector_sweep(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "layer_packs"), _t(spark, root, "classifier_heads"),
         _t(spark, root, "logit_rows"), _t(spark, root, "dataset_splits"))
     return metrics
+
+
+def approx_dknn_scores(spark: SparkSession, root: str) -> DataFrame:
+    """10th-neighbour distance from inverted-file search."""
+    return nb.approx_dknn_scores(spark, *_feat(spark, root))

@@ -73,3 +73,30 @@ def test_vim(spark, root):
 def test_she(spark, root):
     got = {r["feat_id"]: r["score"] for r in jobs.she_scores(spark, root).collect()}
     _close(got, ref.she(root), 1e-6)
+
+
+def test_approx_dknn_bounds(spark, root):
+    exact = ref.dknn(root, ks=(10,))
+    got = {r["feat_id"]: r["score"] for r in jobs.approx_dknn_scores(spark, root).collect()}
+    assert set(got) == {f for f, _ in exact}
+    close = 0
+    for (fid, _), v in exact.items():
+        if v is None:
+            assert got[fid] is None
+            continue
+        assert got[fid] >= v - 1e-9
+        close += got[fid] <= 1.05 * v
+    n = sum(v is not None for v in exact.values())
+    assert close >= 0.99 * n
+
+
+def test_approx_dknn_with_few_lists(spark, root):
+    from oodscope.operators import neighbors as nb
+    acts = spark.read.parquet(os.path.join(root, "activations.parquet"))
+    packs = spark.read.parquet(os.path.join(root, "layer_packs.parquet"))
+    got = {r["feat_id"]: r["score"] for r in nb.approx_dknn_scores(spark, acts, packs, 10, 4, 1).collect()}
+    exact = ref.dknn(root, ks=(10,))
+    for (fid, _), v in exact.items():
+        assert (got[fid] is None) == (v is None)
+        if v is not None:
+            assert got[fid] >= v - 1e-9

@@ -80,8 +80,16 @@ def map_by_key(df: DataFrame, keys: Sequence[str], schema: str,
     return df.mapInPandas(run, schema=schema)
 
 
-def collect_heads(heads: DataFrame) -> dict:
-    """{(id_dataset, model): (W classes x width, b)} from deduplicated head rows."""
+def collect_heads(heads: DataFrame, limit: int | None = None) -> dict:
+    """{(id_dataset, model): (W classes x width, b)} from deduplicated head rows.
+
+    The heads' size is checked with a small aggregate before anything is collected.
+    """
+    spark = heads.sparkSession
+    limit = limit if limit is not None else max_state_bytes(spark)
+    size = estimated_bytes(heads, "weights")
+    if size > limit:
+        raise StateTooLarge(f"classifier heads hold {size} bytes, above the {limit}-byte limit")
     rows = heads.select("id_dataset", "model", "class", "weights", "bias").collect()
     grouped: dict = {}
     for r in rows:

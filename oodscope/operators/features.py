@@ -7,10 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oodscope.config import max_state_bytes
 from oodscope.functions.arrays import dot
-from oodscope.functions.kernels import (broadcast_state, collect_heads, estimated_bytes,
-                                        map_by_key, stack)
+from oodscope.functions.kernels import (StateTooLarge, broadcast_state, collect_heads, map_by_key,
+                                        stack)
 from oodscope.operators.catalog import heads as dedup_heads
 from oodscope.operators.catalog import pack_layers, scored_layers
 from oodscope.operators.validation import valid_activations
@@ -82,12 +81,13 @@ def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame,
     Arrow batch; larger heads use a shuffle join per class.
     """
     heads = dedup_heads(heads)
-    if estimated_bytes(heads, "weights") > max_state_bytes(spark):
+    try:
+        bc = broadcast_state(spark, collect_heads(heads))
+    except StateTooLarge:
         out = _head_logits_join(rows, heads)
         if keep_activation:
             out = out.join(rows.select("feat_id", "activation"), on="feat_id")
         return out
-    bc = broadcast_state(spark, collect_heads(heads))
 
     def fn(key, part: pd.DataFrame):
         st = bc.value.get(key)

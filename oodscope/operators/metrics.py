@@ -151,12 +151,13 @@ def holdout_evaluation(run_scores: DataFrame, sweep_runs: DataFrame,
     is_ood_ds = scores.join(pairs.select("id_dataset", F.col("ood_dataset").alias("dataset")).distinct(),
                             on=["id_dataset", "dataset"], how="left_semi")
     members = scores.where(is_id).unionByName(is_ood_ds).dropDuplicates(["score_id"])
-    # Position within each (uid, dataset) role set; partitioned by role set.
-    w = Window.partitionBy("uid", "dataset").orderBy("sample_id", "score_id")
-    halves = (members.withColumn("_pos", F.row_number().over(w) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("uid", "dataset")))
-              .withColumn("half", F.when(F.col("_pos") < F.floor(F.col("_n") / 2), "val")
-                          .otherwise("test")))
+    # Position within each (uid, dataset) role set, from partition-safe running counts.
+    ranked = running_sums(members.withColumn("_one", F.lit(1)), ["uid", "dataset"],
+                          [F.col("sample_id"), F.col("score_id")], ["_one"], ["_pos1"])
+    sizes = members.groupBy("uid", "dataset").agg(F.count(F.lit(1)).alias("_n"))
+    halves = materialize(ranked.join(sizes, on=["uid", "dataset"])
+                         .withColumn("half", F.when(F.col("_pos1") <= F.floor(F.col("_n") / 2), "val")
+                                     .otherwise("test")))
     id_half = (halves.where(is_id).join(pairs, on="id_dataset")
                .select("uid", "ood_group", "ood_dataset", "half", "score", F.lit(0).alias("is_ood")))
     ood_half = (halves.join(pairs, on=(halves["id_dataset"] == pairs["id_dataset"])
@@ -287,3 +288,52 @@ SELECT t.score_id, t.uid, t.dataset, t.sample_id,
     / (coalesce(n.n, 0) + 1) AS p_value
 FROM sr t LEFT JOIN n USING (uid) WHERE t.split = 'test'
 """
+
+HOLDOUT_EVALUATION_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM run_scores),
+r AS (SELECT DISTINCT ON (uid) uid, id_dataset FROM sweep_runs),
+p AS (SELECT DISTINCT id_dataset, ood_group, ood_dataset FROM ood_benchmarks),
+sr AS (SELECT s.*, r.id_dataset FROM s JOIN r USING (uid)),
+base AS (SELECT DISTINCT sr.uid, sr.id_dataset, p.ood_group, p.ood_dataset FROM sr JOIN p USING (id_dataset)),
+mem AS (
+  SELECT * FROM sr WHERE score IS NOT NULL AND NOT isnan(score)
+    AND ((split = 'test' AND dataset = id_dataset)
+         OR EXISTS (SELECT 1 FROM p WHERE p.id_dataset = sr.id_dataset AND p.ood_dataset = sr.dataset))
+),
+h AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY uid, dataset ORDER BY sample_id, score_id)
+                   <= floor(count(*) OVER (PARTITION BY uid, dataset) / 2) THEN 'val' ELSE 'test' END AS half
+  FROM mem
+),
+lab AS (
+  SELECT b.uid, b.ood_dataset, h.half, h.score, 0 AS o FROM base b JOIN h
+    ON h.uid = b.uid AND h.split = 'test' AND h.dataset = b.id_dataset
+  UNION ALL
+  SELECT b.uid, b.ood_dataset, h.half, h.score, 1 FROM base b JOIN h ON h.uid = b.uid AND h.dataset = b.ood_dataset
+),
+d AS (SELECT uid, ood_dataset, half, score, sum(o) AS pos, sum(1 - o) AS neg FROM lab GROUP BY ALL),
+t AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+    sum(pos) OVER (PARTITION BY uid, ood_dataset, half) AS P,
+    sum(neg) OVER (PARTITION BY uid, ood_dataset, half) AS N
+  FROM d WINDOW w AS (PARTITION BY uid, ood_dataset, half ORDER BY score DESC
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+m AS (
+  SELECT uid, ood_dataset, half,
+    CASE WHEN any_value(P) > 0 AND any_value(N) > 0 THEN
+      sum(neg * (2.0 * tp - pos)) / (2.0 * any_value(P) * any_value(N)) END AS auroc,
+    CASE WHEN any_value(P) > 0 AND any_value(N) > 0 THEN
+      coalesce(max(CASE WHEN fp / N <= 0.05 THEN tp / P END), 0.0) END AS tpr5fpr,
+    CASE WHEN any_value(P) > 0 AND any_value(N) > 0 THEN
+      min(CASE WHEN tp / P >= 0.95 THEN fp / N END) END AS fpr95tpr,
+    CASE WHEN any_value(P) > 0 AND any_value(N) > 0 THEN
+      sum(CASE WHEN pos > 0 THEN pos / P * tp / (tp + fp) END) END AS ap_score
+  FROM t GROUP BY ALL
+)
+SELECT b.uid, b.ood_group, b.ood_dataset, v.auroc AS auroc_val, v.tpr5fpr AS tpr5fpr_val,
+  v.fpr95tpr AS fpr95tpr_val, v.ap_score AS ap_score_val, te.auroc, te.tpr5fpr, te.fpr95tpr, te.ap_score
+FROM base b
+LEFT JOIN (SELECT * FROM m WHERE half = 'val') v USING (uid, ood_dataset)
+LEFT JOIN (SELECT * FROM m WHERE half = 'test') te USING (uid, ood_dataset)
+"""

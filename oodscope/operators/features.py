@@ -143,3 +143,21 @@ p AS (SELECT DISTINCT model, layer_pack, pos, layer FROM layer_packs WHERE layer
 SELECT p.layer_pack, a.feat_id, a.model, a.layer, p.pos::INT AS pos
 FROM a JOIN p ON a.model = p.model AND a.layer = p.layer
 """
+
+HEAD_LOGITS_SQL = """
+WITH fl AS (
+  SELECT model, layer FROM layer_packs WHERE layer_pack = 'full' AND layer IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY model ORDER BY pos DESC) = 1
+), v AS (
+  SELECT DISTINCT ON (a.feat_id) a.* FROM activations a JOIN fl USING (model, layer)
+  WHERE a.activation IS NOT NULL
+    AND len(a.activation) = list_reduce(list_transform(a.shape, lambda x: x::BIGINT), lambda p, q: p * q)
+    AND len(list_filter(a.activation, lambda x: isnan(x) OR isinf(x))) = 0
+), h AS (SELECT DISTINCT ON (id_dataset, model, class) * FROM classifier_heads),
+w AS (SELECT id_dataset, model, min(len(weights)) AS d FROM h GROUP BY ALL)
+SELECT v.feat_id, v.id_dataset, v.model, v.dataset, v.split, v.sample_id, v.label,
+  list(list_dot_product(h.weights, v.activation::DOUBLE[]) + h.bias ORDER BY h.class) AS logits
+FROM v JOIN w USING (id_dataset, model) JOIN h USING (id_dataset, model)
+WHERE len(v.activation) = w.d
+GROUP BY ALL
+"""

@@ -337,3 +337,10 @@ FROM base b
 LEFT JOIN (SELECT * FROM m WHERE half = 'val') v USING (uid, ood_dataset)
 LEFT JOIN (SELECT * FROM m WHERE half = 'test') te USING (uid, ood_dataset)
 """
+
+ROC_CURVE_SQL = EVALUATE_SCORES_SQL[:EVALUATE_SCORES_SQL.index("m AS (")] + """
+x AS (SELECT 1)
+SELECT uid, ood_dataset, score AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp,
+  CASE WHEN P > 0 AND N > 0 THEN tp / P END AS tpr, CASE WHEN P > 0 AND N > 0 THEN fp / N END AS fpr
+FROM t
+"""

@@ -222,3 +222,26 @@ SELECT id_dataset, sample_id, dataset, role FROM r
 QUALIFY row_number() OVER (PARTITION BY id_dataset, sample_id
   ORDER BY CASE role WHEN 'id' THEN 0 WHEN 'near' THEN 1 ELSE 2 END, dataset) = 1
 """
+
+SOFT_LABELS_SQL = "WITH s AS (" + INGEST_MANIFESTS_SQL + """),
+c AS (
+  SELECT dataset, split, max(num_classes) AS C
+  FROM (SELECT DISTINCT ON (dataset, split, pos) * FROM dataset_splits)
+  WHERE num_classes IS NOT NULL GROUP BY ALL
+)
+SELECT s.dataset, s.split, s.sample_id, s.label,
+  CASE WHEN s.label < 0 THEN list_transform(range(c.C), lambda i: 1.0 / c.C)
+       ELSE list_transform(range(c.C), lambda i: CASE WHEN i = s.label THEN 1.0 ELSE 0.0 END) END
+    AS soft_label
+FROM s JOIN c USING (dataset, split) WHERE s.label < c.C
+"""
+
+HEAD_LIMIT_SAMPLES_SQL = INGEST_MANIFESTS_SQL.replace(
+    "SELECT c.dataset, c.split, m.line_id,", "SELECT c.dataset, c.split, c.manifest, m.line_id,"
+).replace("SELECT dataset, split, line_id AS sample_id, path,",
+          "SELECT dataset, split, manifest, line_id AS sample_id, path,")
+HEAD_LIMIT_SAMPLES_SQL = "WITH s AS (" + HEAD_LIMIT_SAMPLES_SQL + """)
+SELECT dataset, split, sample_id, path, label, pos::INT AS pos FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, split, manifest ORDER BY sample_id) - 1 AS pos FROM s)
+WHERE pos < 1000
+"""

@@ -520,3 +520,75 @@ SELECT s.id_dataset, g.ood_group, s.method, s.mode, s.model,
 FROM s LEFT JOIN base USING (id_dataset, method, model)
 CROSS JOIN (VALUES ('near'), ('far')) g(ood_group)
 """
+
+_RANK_CORRELATION_SQL = BOARD_SQL + """
+, val AS (SELECT id_dataset, model, method_label, max(near) AS value FROM board GROUP BY ALL),
+ents AS (SELECT DISTINCT id_dataset, {e} AS a FROM val),
+pr AS (
+  SELECT x.id_dataset, x.{e} AS a, y.{e} AS b, x.value AS va, y.value AS vb
+  FROM val x JOIN val y ON x.id_dataset = y.id_dataset AND x.{i} = y.{i}
+  WHERE x.value IS NOT NULL AND y.value IS NOT NULL
+),
+rk AS (
+  SELECT *, rank() OVER (PARTITION BY id_dataset, a, b ORDER BY va)
+      + (count(*) OVER (PARTITION BY id_dataset, a, b, va) - 1) / 2.0 AS ra,
+    rank() OVER (PARTITION BY id_dataset, a, b ORDER BY vb)
+      + (count(*) OVER (PARTITION BY id_dataset, a, b, vb) - 1) / 2.0 AS rb
+  FROM pr
+),
+c AS (
+  SELECT id_dataset, a, b, count(*) AS n,
+    CASE WHEN stddev_pop(ra) > 0 AND stddev_pop(rb) > 0
+      THEN greatest(-1.0, least(1.0, covar_pop(ra, rb) / (stddev_pop(ra) * stddev_pop(rb)))) ELSE 0.0 END AS rho
+  FROM rk GROUP BY ALL
+)
+SELECT e1.id_dataset, e1.a AS {e}_a, e2.a AS {e}_b,
+  CASE WHEN c.n >= 2 THEN c.rho ELSE 0.0 END AS rho
+FROM ents e1 JOIN ents e2 USING (id_dataset) LEFT JOIN c ON c.id_dataset = e1.id_dataset AND c.a = e1.a AND c.b = e2.a
+"""
+
+MODEL_RANK_CORRELATION_SQL = _RANK_CORRELATION_SQL.format(e="model", i="method_label")
+METHOD_RANK_CORRELATION_SQL = _RANK_CORRELATION_SQL.format(e="method_label", i="model")
+
+METHOD_RANK_STATS_SQL = BOARD_SQL + """
+, kept AS (
+  SELECT * FROM board WHERE NOT contains(method_label, '(')
+    OR method_label IN ('energy (react)', 'energy (ash)', 'energy (scale)')
+), gs AS (
+  SELECT id_dataset, model, method_label, 'near' AS g, near AS v FROM kept QUALIFY row_number() OVER (
+    PARTITION BY id_dataset, model, method_label ORDER BY near DESC NULLS LAST, uid) = 1
+  UNION ALL
+  SELECT id_dataset, model, method_label, 'far', far FROM kept QUALIFY row_number() OVER (
+    PARTITION BY id_dataset, model, method_label ORDER BY far DESC NULLS LAST, uid) = 1
+), rk AS (
+  SELECT *, rank() OVER (PARTITION BY id_dataset, model, g ORDER BY v DESC)
+      + (count(*) OVER (PARTITION BY id_dataset, model, g, v) - 1) / 2.0 AS r
+  FROM gs WHERE v IS NOT NULL
+), st AS (
+  SELECT id_dataset, method_label, g, avg(r) AS mean_rank, stddev_samp(r) AS std_rank FROM rk GROUP BY ALL
+)
+SELECT coalesce(n.id_dataset, f.id_dataset) AS id_dataset, coalesce(n.method_label, f.method_label) AS method_label,
+  n.mean_rank AS near_mean_rank, n.std_rank AS near_std_rank, f.mean_rank AS far_mean_rank,
+  f.std_rank AS far_std_rank
+FROM (SELECT * FROM st WHERE g = 'near') n
+FULL OUTER JOIN (SELECT * FROM st WHERE g = 'far') f USING (id_dataset, method_label)
+"""
+
+IMPACT_DISTRIBUTION_SQL = "WITH si AS (" + SHAPING_IMPACT_SQL + """),
+v AS (SELECT id_dataset, ood_group, method, mode, delta AS value FROM si WHERE delta IS NOT NULL),
+s AS (
+  SELECT id_dataset, ood_group, method, mode, count(*) AS n, quantile_cont(value, 0.25) AS q1,
+    quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+  FROM v GROUP BY ALL
+), w AS (
+  SELECT s.id_dataset, s.ood_group, s.method, s.mode, any_value(n) AS n, any_value(q1) AS q1,
+    any_value(median) AS median, any_value(q3) AS q3,
+    min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+    max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+  FROM s JOIN v USING (id_dataset, ood_group, method, mode) GROUP BY ALL
+), b AS (
+  SELECT id_dataset, ood_group, quantile_cont(value, 0.01) AS p01, quantile_cont(value, 0.99) AS p99
+  FROM v GROUP BY ALL
+)
+SELECT w.*, b.p01, b.p99 FROM w JOIN b USING (id_dataset, ood_group)
+"""

@@ -19,3 +19,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Remove repeated rows of a table whose rows sharing an id are exact copies.
+
+    Deduplicating on every column is a hash aggregation with map-side combine;
+    deduplicating on the id alone would keep "any" value of the other columns,
+    which Spark can only do by sorting every partition when those columns are
+    strings or arrays.
+    """
+    return df.dropDuplicates()

@@ -17,6 +17,7 @@ from oodscope.operators import validation as va
 from oodscope.operators import features as fe
 from oodscope.plans import benchmarks as bm
 from oodscope.sources.tables import read_table
+from oodscope.functions.lineage import drop_copies
 from oodscope.sources import manifests as mf
 from oodscope.operators.catalog import class_counts as _class_counts
 from oodscope.plans import sweep as sw
@@ -240,7 +241,7 @@ def select_pack_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean time and memory change per (method, implementation, phase)."""
-    costs = _t(spark, root, "cost_samples").dropDuplicates(["profile_id"])
+    costs = drop_copies(_t(spark, root, "cost_samples"))
     return costs.groupBy("method", "implementation", "phase").agg(
         F.count(F.lit(1)).alias("n"), F.avg("time_s").alias("mean_time_s"),
         F.avg("delta_mem_mib").alias("mean_delta_mem_mib"),

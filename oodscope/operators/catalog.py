@@ -30,10 +30,27 @@ def scored_layers(packs: DataFrame) -> DataFrame:
 
 def heads(head_rows: DataFrame) -> DataFrame:
     """Classifier head rows, one per (id_dataset, model, class)."""
-    return head_rows.dropDuplicates(["id_dataset", "model", "class"]).select(
-        "id_dataset", "model", "class", "weights", "bias")
+    return head_rows.select("id_dataset", "model", "class", "weights", "bias").dropDuplicates()
 
 
 def distinct_pairs(benchmarks: DataFrame) -> DataFrame:
     """Distinct (id_dataset, ood_group, ood_dataset) pairings."""
     return benchmarks.select("id_dataset", "ood_group", "ood_dataset").distinct()
+
+
+def layer_predicate(layers: DataFrame):
+    """A literal (model, layer) predicate from a small catalog selection.
+
+    A literal predicate reaches the Parquet scan as a pushed filter, and prunes
+    partitions when the feature table is partitioned by model and layer.
+    """
+    from functools import reduce
+
+    pairs = sorted({(r["model"], r["layer"]) for r in layers.select("model", "layer").collect()})
+    if not pairs:
+        return F.lit(False)
+    by_model: dict = {}
+    for m, l_ in pairs:
+        by_model.setdefault(m, []).append(l_)
+    terms = [(F.col("model") == m) & F.col("layer").isin(ls) for m, ls in by_model.items()]
+    return reduce(lambda a, b: a | b, terms)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oodscope.functions.arrays import dot
+from oodscope.functions.lineage import drop_copies
 from oodscope.functions.kernels import (StateTooLarge, broadcast_state, collect_heads, map_by_key,
                                         stack)
 from oodscope.operators.catalog import heads as dedup_heads
-from oodscope.operators.catalog import pack_layers, scored_layers
+from oodscope.operators.catalog import layer_predicate, pack_layers, scored_layers
 from oodscope.operators.validation import valid_activations
 
 ROW_COLUMNS = ["feat_id", "id_dataset", "model", "dataset", "split", "sample_id", "label"]
@@ -19,14 +20,14 @@ ROW_COLUMNS = ["feat_id", "id_dataset", "model", "dataset", "split", "sample_id"
 
 def last_layer_rows(acts: DataFrame, packs: DataFrame, where: Column | None = None) -> DataFrame:
     """Valid rows of each model's scored layer (largest pos of its 'full' pack)."""
-    rows = acts.join(F.broadcast(scored_layers(packs)), on=["model", "layer"], how="left_semi")
+    rows = acts.where(layer_predicate(scored_layers(packs)))
     return valid_activations(rows, where)
 
 
 def select_pack_layers(acts: DataFrame, packs: DataFrame) -> DataFrame:
     """(layer_pack, feat_id, model, layer, pos) for activation rows named by a pack."""
     layers = F.broadcast(pack_layers(packs))
-    rows = acts.select("feat_id", "model", "layer").dropDuplicates(["feat_id"])
+    rows = drop_copies(acts.select("feat_id", "model", "layer"))
     return rows.join(layers, on=["model", "layer"]).select(
         "layer_pack", "feat_id", "model", "layer", F.col("pos").cast("int"))
 

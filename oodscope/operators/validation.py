@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oodscope.functions.arrays import all_finite, product
+from oodscope.functions.lineage import drop_copies
 from oodscope.operators.catalog import class_counts
 
 
@@ -28,14 +29,13 @@ def valid_activations(acts: DataFrame, where: Column | None = None) -> DataFrame
     shuffle that removes repeated rows.
     """
     rows = acts if where is None else acts.where(where)
-    return rows.where(activation_reason().isNull()).dropDuplicates(["feat_id"])
+    return drop_copies(rows.where(activation_reason().isNull()))
 
 
 def activation_rejects(acts: DataFrame) -> DataFrame:
     """One row per distinct rejected feat_id with model, layer and reason."""
-    return (acts.select("feat_id", "model", "layer", activation_reason().alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(["feat_id"]))
+    return drop_copies(acts.select("feat_id", "model", "layer", activation_reason().alias("reason"))
+                       .where(F.col("reason").isNotNull()))
 
 
 def logit_reason(num_classes: Column) -> Column:
@@ -55,15 +55,14 @@ def with_logit_reason(logit_rows: DataFrame, splits: DataFrame) -> DataFrame:
 
 def valid_logits(logit_rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Valid logit rows, each logit_id once."""
-    return (with_logit_reason(logit_rows, splits).where(F.col("reason").isNull())
-            .drop("reason").dropDuplicates(["logit_id"]))
+    return drop_copies(with_logit_reason(logit_rows, splits).where(F.col("reason").isNull())
+                       .drop("reason"))
 
 
 def logit_rejects(logit_rows: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per distinct rejected logit_id with its reason."""
-    return (with_logit_reason(logit_rows, splits).where(F.col("reason").isNotNull())
-            .select("logit_id", "id_dataset", "model", "reason")
-            .dropDuplicates(["logit_id"]))
+    return drop_copies(with_logit_reason(logit_rows, splits).where(F.col("reason").isNotNull())
+                       .select("logit_id", "id_dataset", "model", "reason"))
 
 
 def reason_counts(rejects: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ INT_PAYLOAD = r"^[+-]?[0-9]+$"
 
 def catalog_rows(splits: DataFrame) -> DataFrame:
     """Catalog rows, copies removed."""
-    return splits.dropDuplicates(["dataset", "split", "pos"])
+    return splits.dropDuplicates()
 
 
 def parsed_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def manifest_rejects(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def manifest_counts(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Kept and rejected line counts per manifest."""
-    p = parsed_lines(lines, splits).dropDuplicates(["manifest", "line_id"])
+    p = parsed_lines(lines, splits).select("manifest", "line_id", "reason").distinct()
     return p.groupBy("manifest").agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_kept"),
         F.count(F.when(F.col("reason").isNotNull() & (F.col("reason") != "blank"), 1))

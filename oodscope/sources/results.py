@@ -12,6 +12,8 @@ import glob as _glob
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oodscope.functions.lineage import drop_copies
+
 
 def read_results(spark: SparkSession, pattern: str) -> DataFrame:
     """Union by name of every Parquet file matching `pattern`; no match is an error.
@@ -35,7 +37,7 @@ def read_results(spark: SparkSession, pattern: str) -> DataFrame:
 
 def pack_scores(run_scores: DataFrame) -> DataFrame:
     """One row per (uid, dataset, split) with sample ids and scores in sample order."""
-    s = run_scores.dropDuplicates(["score_id"])
+    s = drop_copies(run_scores)
     g = s.groupBy("uid", "dataset", "split").agg(
         F.sort_array(F.collect_list(F.struct("sample_id", "score_id", "score"))).alias("_r"))
     return g.select("uid", "dataset", "split", F.size("_r").cast("int").alias("n"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oodscope.config import run_folder
+from oodscope.functions.lineage import drop_copies
 from oodscope.sources.tables import stream_table
 
 COLUMNS = ["score_id", "uid", "dataset", "split", "sample_id", "score", "scored_at"]
@@ -32,7 +33,7 @@ def _store_exists(spark: SparkSession, store: str) -> bool:
 def ingest_batch(batch: DataFrame, store: str) -> None:
     """Append the batch's new score_ids to the store."""
     spark = batch.sparkSession
-    rows = batch.select(*COLUMNS).dropDuplicates(["score_id"])
+    rows = drop_copies(batch.select(*COLUMNS))
     if _store_exists(spark, store):
         uids = rows.select("uid").distinct()
         stored = spark.read.parquet(store).join(F.broadcast(uids), on="uid", how="left_semi")

@@ -21,12 +21,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
-    """Remove repeated rows of a table whose rows sharing an id are exact copies.
+def drop_copies(df: DataFrame, key: str | list[str]) -> DataFrame:
+    """Keep one row per id of a table whose rows sharing an id are copies.
 
-    Deduplicating on every column is a hash aggregation with map-side combine;
-    deduplicating on the id alone would keep "any" value of the other columns,
-    which Spark can only do by sorting every partition when those columns are
-    strings or arrays.
+    Keyed deduplication keeps exactly one row per id; it measured faster here
+    than grouping on every column, whose keys include whole arrays.
     """
-    return df.dropDuplicates()
+    return df.dropDuplicates([key] if isinstance(key, str) else list(key))

@@ -241,7 +241,7 @@ def select_pack_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean time and memory change per (method, implementation, phase)."""
-    costs = drop_copies(_t(spark, root, "cost_samples"))
+    costs = drop_copies(_t(spark, root, "cost_samples"), "profile_id")
     return costs.groupBy("method", "implementation", "phase").agg(
         F.count(F.lit(1)).alias("n"), F.avg("time_s").alias("mean_time_s"),
         F.avg("delta_mem_mib").alias("mean_delta_mem_mib"),

@@ -30,7 +30,8 @@ def scored_layers(packs: DataFrame) -> DataFrame:
 
 def heads(head_rows: DataFrame) -> DataFrame:
     """Classifier head rows, one per (id_dataset, model, class)."""
-    return head_rows.select("id_dataset", "model", "class", "weights", "bias").dropDuplicates()
+    return head_rows.select("id_dataset", "model", "class", "weights", "bias").dropDuplicates(
+        ["id_dataset", "model", "class"])
 
 
 def distinct_pairs(benchmarks: DataFrame) -> DataFrame:

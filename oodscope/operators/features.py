@@ -27,7 +27,7 @@ def last_layer_rows(acts: DataFrame, packs: DataFrame, where: Column | None = No
 def select_pack_layers(acts: DataFrame, packs: DataFrame) -> DataFrame:
     """(layer_pack, feat_id, model, layer, pos) for activation rows named by a pack."""
     layers = F.broadcast(pack_layers(packs))
-    rows = drop_copies(acts.select("feat_id", "model", "layer"))
+    rows = drop_copies(acts.select("feat_id", "model", "layer"), "feat_id")
     return rows.join(layers, on=["model", "layer"]).select(
         "layer_pack", "feat_id", "model", "layer", F.col("pos").cast("int"))
 

@@ -69,7 +69,7 @@ def auroc_only(labeled: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def dedup_scores(run_scores: DataFrame) -> DataFrame:
     """Score rows with each score_id once."""
-    return drop_copies(run_scores)
+    return drop_copies(run_scores, "score_id")
 
 
 def role_rows(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def role_rows(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFram
     distinct OOD dataset of that id_dataset; OOD rows are that dataset's rows.
     Output: uid, id_dataset, ood_group, ood_dataset, score_id, sample_id, score, is_ood.
     """
-    runs = drop_copies(sweep_runs.select("uid", "id_dataset"))
+    runs = drop_copies(sweep_runs.select("uid", "id_dataset"), "uid")
     pairs = F.broadcast(distinct_pairs(benchmarks))
     scores = dedup_scores(run_scores).join(runs, on="uid")
     cols = ["uid", "id_dataset", "ood_group", "ood_dataset", "score_id", "sample_id", "score"]
@@ -94,7 +94,7 @@ def role_rows(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFram
 
 def expected_pairs(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """(uid, id_dataset, ood_group, ood_dataset) for every scored, registered run."""
-    runs = drop_copies(sweep_runs.select("uid", "id_dataset"))
+    runs = drop_copies(sweep_runs.select("uid", "id_dataset"), "uid")
     scored = run_scores.select("uid").distinct().join(runs, on="uid")
     return scored.join(F.broadcast(distinct_pairs(benchmarks)), on="id_dataset")
 
@@ -144,13 +144,13 @@ def holdout_evaluation(run_scores: DataFrame, sweep_runs: DataFrame,
     sample_id then score_id; the first floor(n/2) are validation.
     """
     keys = ["uid", "ood_dataset"]
-    runs = drop_copies(sweep_runs.select("uid", "id_dataset"))
+    runs = drop_copies(sweep_runs.select("uid", "id_dataset"), "uid")
     scores = dedup_scores(run_scores).where(usable(F.col("score"))).join(runs, on="uid")
     pairs = F.broadcast(distinct_pairs(benchmarks))
     is_id = (F.col("split") == "test") & (F.col("dataset") == F.col("id_dataset"))
     is_ood_ds = scores.join(pairs.select("id_dataset", F.col("ood_dataset").alias("dataset")).distinct(),
                             on=["id_dataset", "dataset"], how="left_semi")
-    members = drop_copies(scores.where(is_id).unionByName(is_ood_ds))
+    members = drop_copies(scores.where(is_id).unionByName(is_ood_ds), "score_id")
     # Position within each (uid, dataset) role set, from partition-safe running counts.
     ranked = running_sums(members.withColumn("_one", F.lit(1)), ["uid", "dataset"],
                           [F.col("sample_id"), F.col("score_id")], ["_one"], ["_pos1"])
@@ -181,7 +181,7 @@ def conformal_pvalues(run_scores: DataFrame, sweep_runs: DataFrame) -> DataFrame
     Calibration scores are a run's ID 'val' scores. Calibration and test rows
     share one running count in descending score order, so no pairs are formed.
     """
-    runs = drop_copies(sweep_runs.select("uid", "id_dataset"))
+    runs = drop_copies(sweep_runs.select("uid", "id_dataset"), "uid")
     scores = dedup_scores(run_scores).where(usable(F.col("score"))).join(runs, on="uid")
     is_cal = (F.col("split") == "val") & (F.col("dataset") == F.col("id_dataset"))
     cal = scores.where(is_cal)

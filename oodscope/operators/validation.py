@@ -29,13 +29,13 @@ def valid_activations(acts: DataFrame, where: Column | None = None) -> DataFrame
     shuffle that removes repeated rows.
     """
     rows = acts if where is None else acts.where(where)
-    return drop_copies(rows.where(activation_reason().isNull()))
+    return drop_copies(rows.where(activation_reason().isNull()), "feat_id")
 
 
 def activation_rejects(acts: DataFrame) -> DataFrame:
     """One row per distinct rejected feat_id with model, layer and reason."""
     return drop_copies(acts.select("feat_id", "model", "layer", activation_reason().alias("reason"))
-                       .where(F.col("reason").isNotNull()))
+                       .where(F.col("reason").isNotNull()), "feat_id")
 
 
 def logit_reason(num_classes: Column) -> Column:
@@ -56,13 +56,13 @@ def with_logit_reason(logit_rows: DataFrame, splits: DataFrame) -> DataFrame:
 def valid_logits(logit_rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Valid logit rows, each logit_id once."""
     return drop_copies(with_logit_reason(logit_rows, splits).where(F.col("reason").isNull())
-                       .drop("reason"))
+                       .drop("reason"), "logit_id")
 
 
 def logit_rejects(logit_rows: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per distinct rejected logit_id with its reason."""
     return drop_copies(with_logit_reason(logit_rows, splits).where(F.col("reason").isNotNull())
-                       .select("logit_id", "id_dataset", "model", "reason"))
+                       .select("logit_id", "id_dataset", "model", "reason"), "logit_id")
 
 
 def reason_counts(rejects: DataFrame, keys: list[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def read_results(spark: SparkSession, pattern: str) -> DataFrame:
 
 def pack_scores(run_scores: DataFrame) -> DataFrame:
     """One row per (uid, dataset, split) with sample ids and scores in sample order."""
-    s = drop_copies(run_scores)
+    s = drop_copies(run_scores, "score_id")
     g = s.groupBy("uid", "dataset", "split").agg(
         F.sort_array(F.collect_list(F.struct("sample_id", "score_id", "score"))).alias("_r"))
     return g.select("uid", "dataset", "split", F.size("_r").cast("int").alias("n"),

@@ -33,7 +33,7 @@ def _store_exists(spark: SparkSession, store: str) -> bool:
 def ingest_batch(batch: DataFrame, store: str) -> None:
     """Append the batch's new score_ids to the store."""
     spark = batch.sparkSession
-    rows = drop_copies(batch.select(*COLUMNS))
+    rows = drop_copies(batch.select(*COLUMNS), "score_id")
     if _store_exists(spark, store):
         uids = rows.select("uid").distinct()
         stored = spark.read.parquet(store).join(F.broadcast(uids), on="uid", how="left_semi")

@@ -154,3 +154,52 @@ def test_harmonic_mean(spark):
         "uid string, id_dataset string, ood_group string, ood_dataset string, auroc double, "
         "tpr5fpr double, fpr95tpr double, ap_score double")
     assert lb.run_summary(df).first()["harmonic_auroc"] == pytest.approx(0.847059, abs=1e-6)
+
+
+def _fit_frame(spark, rows):
+    return spark.createDataFrame(
+        [("d", "m", "d", "train", i, lab, vec) for i, (lab, vec) in enumerate(rows)],
+        "id_dataset string, model string, dataset string, split string, feat_id long, label int, "
+        "activation array<float>")
+
+
+def test_mahalanobis_and_relative_on_two_classes(spark):
+    from oodscope.operators import gaussian as gs
+    square = [(1.0, 0.0), (-1.0, 0.0), (0.0, 1.0), (0.0, -1.0)]
+    shifted = [(x + 4.0, y) for x, y in square]
+    fit = _fit_frame(spark, [(0, list(v)) for v in square] + [(1, list(v)) for v in shifted])
+    splits = spark.createDataFrame([("d", "train", 0, "x", 2, "r")],
+                                   "dataset string, split string, pos int, manifest string, "
+                                   "num_classes int, image_root string")
+    queries = spark.createDataFrame(
+        [(100, "d", "m", "d", 1, [2.0, 0.0]), (101, "d", "m", "d", 2, [0.0, 0.0])],
+        "feat_id long, id_dataset string, model string, dataset string, sample_id long, "
+        "activation array<float>")
+    cls = gs.class_gaussian(spark, fit, splits)
+    md = {r["feat_id"]: r["score"] for r in gs.gaussian_scores(spark, queries, cls, None).collect()}
+    rel = {r["feat_id"]: r["score"] for r in
+           gs.gaussian_scores(spark, queries, cls, gs.global_gaussian(spark, fit)).collect()}
+    assert md[100] == pytest.approx(8.0, abs=1e-6)
+    assert md[101] == pytest.approx(0.0, abs=1e-6)
+    assert rel[100] == pytest.approx(8.0, abs=1e-6)
+    assert rel[101] == pytest.approx(-0.888889, abs=1e-6)
+
+
+def test_odin_without_step_is_tempered_msp(spark):
+    from oodscope.functions.kernels import softmax_rows
+    z = np.array([[2.0, 1.0, 0.0]])
+    assert -softmax_rows(z / 10).max() == pytest.approx(-0.367165, abs=1e-6)
+
+
+def test_fisher_combination_of_two_layers(spark):
+    from oodscope.functions.prefix import running_sums
+    cal = [1.0, 2.0, 3.0]
+    rows = ([("l1", s, 1) for s in cal] + [("l2", s, 1) for s in cal]
+            + [("l1", 2.5, 0), ("l2", 4.0, 0)])
+    df = spark.createDataFrame(rows, "layer string, s double, c int")
+    cum = running_sums(df.groupBy("layer", "s").agg(F.sum("c").alias("c")), ["layer"],
+                       [F.col("s").desc()], ["c"], ["ge"]).collect()
+    p = {(r["layer"], r["s"]): (1 + r["ge"]) / (len(cal) + 1) for r in cum}
+    assert p[("l1", 2.5)] == pytest.approx(0.5)
+    assert p[("l2", 4.0)] == pytest.approx(0.25)
+    assert -2 * (math.log(0.5) + math.log(0.25)) == pytest.approx(4.158883, abs=1e-6)

@@ -40,12 +40,14 @@ def test_dknn(spark, root):
     _close(got, ref.dknn(root), 1e-6)
 
 
-def test_dknn_is_independent_of_block_size(spark, root):
+def test_blocked_search_matches_broadcast_search(spark, root):
     spark.conf.set("oodscope.knnBlockRows", "7")
+    spark.conf.set("oodscope.maxStateBytes", "1000")
     try:
         got = {(r["feat_id"], r["k"]): r["score"] for r in jobs.dknn_scores(spark, root).collect()}
     finally:
         spark.conf.unset("oodscope.knnBlockRows")
+        spark.conf.unset("oodscope.maxStateBytes")
     _close(got, ref.dknn(root), 1e-6)
 
 

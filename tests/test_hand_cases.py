@@ -98,6 +98,7 @@ def test_ash_and_scale_factor():
 
 def test_knn_distances_small_bank(spark):
     spark.conf.set("oodscope.knnBlockRows", "2")
+    spark.conf.set("oodscope.maxStateBytes", "8")
     try:
         bank = spark.createDataFrame([("m", 1, [1.0, 0.0]), ("m", 2, [0.0, 1.0]), ("m", 3, [-1.0, 0.0])],
                                      "k string, bank_id long, vec array<double>")
@@ -105,8 +106,12 @@ def test_knn_distances_small_bank(spark):
         q = q.select("k", "feat_id", l2_normalized(F.col("a")).alias("vec"))
         d = knn_distances(spark, q, bank, ["k"], 3).first()["dists"]
         assert d == pytest.approx([0.0, 1.414214, 2.0], abs=1e-6)
+        spark.conf.unset("oodscope.maxStateBytes")
+        d = knn_distances(spark, q, bank, ["k"], 3).first()["dists"]
+        assert d == pytest.approx([0.0, 1.414214, 2.0], abs=1e-6)
     finally:
         spark.conf.unset("oodscope.knnBlockRows")
+        spark.conf.unset("oodscope.maxStateBytes")
 
 
 def _board(spark, rows):

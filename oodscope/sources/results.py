@@ -48,7 +48,8 @@ def pack_scores(run_scores: DataFrame) -> DataFrame:
 def unpack_scores(packed: DataFrame) -> DataFrame:
     """Long (uid, dataset, split, sample_id, score) rows from score arrays."""
     z = packed.select("uid", "dataset", "split",
-                      F.arrays_zip("sample_ids", "scores").alias("_z"))
+                      F.arrays_zip(F.col("sample_ids").alias("sample_id"),
+                                   F.col("scores").alias("score")).alias("_z"))
     return z.select("uid", "dataset", "split", F.inline("_z"))
 
 

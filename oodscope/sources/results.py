@@ -28,13 +28,31 @@ def read_results(spark: SparkSession, pattern: str) -> DataFrame:
     groups: dict[str, list[str]] = {}
     for p in paths:
         groups.setdefault(pq.read_schema(p).to_string(show_schema_metadata=False), []).append(p)
-    frames = [spark.read.parquet(*ps) for ps in groups.values()]
+    frames = [_typed(spark.read.parquet(*ps)) for ps in groups.values()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
+def _typed(df: DataFrame) -> DataFrame:
+    """Cast columns whose type drifts between files to their stored types.
+
+    An empty layer list is written as a list of integers, and empty score
+    lists likewise; without the cast a union would coerce every layer name
+    to a number.
+    """
+    if "fit_params" in df.columns:
+        fields = df.schema["fit_params"].dataType.fieldNames()
+        if "feature_layers_id" in fields:
+            df = df.withColumn("fit_params", F.struct(
+                F.col("fit_params.feature_layers_id").cast("array<string>").alias("feature_layers_id")))
+    for c in ("id_scores", "ood_scores"):
+        if c in df.columns:
+            df = df.withColumn(c, F.col(c).cast("array<double>"))
+    return df
+
+
 def pack_scores(run_scores: DataFrame) -> DataFrame:
     """One row per (uid, dataset, split) with sample ids and scores in sample order."""
     s = drop_copies(run_scores, "score_id")

@@ -65,3 +65,19 @@ def test_pack_and_unpack_scores_round_trip(spark, odd):
     b = want.sort_values(key + ["score"], na_position="first")[key].reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
     assert (packed.toPandas().n == packed.toPandas().sample_ids.map(len)).all()
+
+
+def test_empty_layer_lists_typed_as_integers_still_read(spark):
+    folder = tempfile.mkdtemp(prefix="results-")
+    layers = pa.struct([("feature_layers_id", pa.list_(pa.int32()))])
+    a = pa.table({"uid": ["a"], "init_params": [{"null": "null"}],
+                  "fit_params": pa.array([{"feature_layers_id": []}], layers)})
+    named = pa.struct([("feature_layers_id", pa.list_(pa.string()))])
+    b = pa.table({"uid": ["b"], "init_params": [{"k": 5}],
+                  "fit_params": pa.array([{"feature_layers_id": ["layer4", "avgpool"]}], named)})
+    pq.write_table(a, os.path.join(folder, "a.parquet"))
+    pq.write_table(b, os.path.join(folder, "b.parquet"))
+    got = {r["uid"]: r for r in read_results(spark, os.path.join(folder, "*.parquet")).collect()}
+    assert got["a"]["fit_params"]["feature_layers_id"] == []
+    assert got["b"]["fit_params"]["feature_layers_id"] == ["layer4", "avgpool"]
+    assert got["a"]["init_params"]["null"] == "null"

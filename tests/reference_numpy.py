@@ -222,3 +222,68 @@ def she(root: str) -> dict:
         for fid, x, c in zip(scored.feat_id.values, Q, pq):
             out[fid] = -(x @ means[c]) if c in means else None
     return out
+
+
+def pooled(v, shape) -> np.ndarray:
+    a = np.asarray(v, dtype=np.float64)
+    if len(shape) == 1:
+        return a
+    if len(shape) == 2:
+        return a.reshape(shape[0], shape[1]).mean(axis=0)
+    return a.reshape(shape[0], -1).mean(axis=1)
+
+
+def gaussian_pack(root: str, pack: str, relative: bool) -> dict:
+    """Per-layer (relative) Mahalanobis on pooled features, Fisher-combined over the pack."""
+    a = valid_activations(root)
+    p = load(root, "layer_packs")
+    p = p[(p.layer_pack == pack) & p.layer.notna()].drop_duplicates(["model", "layer"])
+    C = num_classes(root)
+    layer_scores = {}
+    for (ids, model, layer), g in a.groupby(["id_dataset", "model", "layer"]):
+        if not ((p.model == model) & (p.layer == layer)).any():
+            continue
+        X = np.vstack([pooled(v, s) for v, s in zip(g["activation"], g["shape"])])
+        fit = ((g.split == "train") & (g.dataset == g.id_dataset)).values
+        cls = fit & (g.label.values >= 0) & (g.label.values < C[ids])
+        if not cls.any():
+            continue
+        labels = g.label.values[cls]
+        classes = sorted(set(labels))
+        mus = np.vstack([X[cls][labels == c].mean(0) for c in classes])
+        D = X[cls] - mus[[classes.index(y) for y in labels]]
+        P = np.linalg.pinv(D.T @ D / len(D), rcond=1e-10)
+        md = np.stack([np.einsum("ij,jk,ik->i", X - m, P, X - m) for m in mus], 1).min(1)
+        if relative:
+            F = X[fit]
+            mu0 = F.mean(0)
+            P0 = np.linalg.pinv((F - mu0).T @ (F - mu0) / len(F), rcond=1e-10)
+            md = md - np.einsum("ij,jk,ik->i", X - mu0, P0, X - mu0)
+        for row, s in zip(g.itertuples(), md):
+            if row.split in ("val", "test"):
+                layer_scores[(ids, model, layer, row.dataset, row.split, row.sample_id, row.feat_id)] = s
+    out = {}
+    by_pack = p.groupby("model").layer.apply(list).to_dict()
+    cal = {}
+    for (ids, model, layer, ds, split, sid, fid), s in layer_scores.items():
+        if split == "val" and ds == ids:
+            cal.setdefault((ids, model, layer), []).append(s)
+    samples = {}
+    for (ids, model, layer, ds, split, sid, fid), s in layer_scores.items():
+        key = (ids, model, layer, ds, split, sid)
+        if key not in samples or fid < samples[key][0]:
+            samples[key] = (fid, s)
+    per_sample = {}
+    for (ids, model, layer, ds, split, sid), (_, s) in samples.items():
+        c = np.asarray(cal.get((ids, model, layer), []))
+        pval = (1 + (c >= s).sum()) / (len(c) + 1)
+        per_sample.setdefault((ids, model, split, sid), {})[layer] = (s, pval, ds)
+    for (ids, model, split, sid), d in per_sample.items():
+        layers = by_pack.get(model, [])
+        if not layers or any(l_ not in d for l_ in layers):
+            continue
+        if len(layers) == 1:
+            out[(ids, model, sid, split)] = d[layers[0]][0]
+        else:
+            out[(ids, model, sid, split)] = -2 * sum(np.log(d[l_][1]) for l_ in layers)
+    return out

@@ -102,3 +102,16 @@ def test_approx_dknn_with_few_lists(spark, root):
         assert (got[fid] is None) == (v is None)
         if v is not None:
             assert got[fid] >= v - 1e-9
+
+
+@pytest.mark.parametrize("relative", [False, True])
+def test_gaussian_pack_scores(spark, root, relative):
+    from oodscope.operators import gaussian as gs
+
+    def r(n):
+        return spark.read.parquet(os.path.join(root, f"{n}.parquet"))
+
+    got = gs.gaussian_pack_scores(spark, r("activations"), r("layer_packs"), r("dataset_splits"),
+                                  ["full"], relative).collect()
+    got = {(g["id_dataset"], g["model"], g["sample_id"], g["split"]): g["score"] for g in got}
+    _close(got, ref.gaussian_pack(root, "full", relative), 1e-5)

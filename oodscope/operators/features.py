@@ -113,9 +113,12 @@ def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame,
     return map_by_key(rows.select(*ROW_COLUMNS, "activation"), ["id_dataset", "model"], schema, fn)
 
 
-def first_per_sample(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep the row with the smallest id per (id_dataset, model, dataset, split, sample_id)."""
-    keys = ["id_dataset", "model", "dataset", "split", "sample_id"]
+def first_per_sample(df: DataFrame, id_col: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the row with the smallest id per (id_dataset, model, dataset, split, sample_id).
+
+    `within` names further columns (such as a detector variant) that each keep their own row.
+    """
+    keys = ["id_dataset", "model", "dataset", "split", "sample_id", *within]
     w = Window.partitionBy(*keys).orderBy(id_col)
     return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
 

@@ -105,3 +105,15 @@ def test_balanced_subset_is_seeded_and_bounded(spark, sf01):
     assert (a.groupby("dataset").size() <= 15).all()
     c = mf.balanced_fit_subset(samples, splits, per_class=2, max_samples=15, seed=8).toPandas()
     assert a.sort_values(key).values.tolist() != c.sort_values(key).values.tolist()
+
+
+def test_every_variant_of_a_sample_is_kept(spark, sf01):
+    from oodscope.plans import detector_sweep as ds
+    r = _tables(spark, sf01)
+    needed = ["energy|plain", "energy|scale=0.9", "msp|react=0.95", "odin|T=10,eps=0.0014|ash=0.85",
+              "gen|k=5|plain"]
+    s = ds._logit_variant_scores(spark, r("activations"), r("layer_packs"), r("classifier_heads"),
+                                 needed).toPandas()
+    assert set(needed) <= set(s.variant)
+    per = s.groupby(["id_dataset", "model", "dataset", "split", "sample_id"]).variant.nunique()
+    assert (per >= len(needed)).all()

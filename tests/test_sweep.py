@@ -117,3 +117,23 @@ def test_every_variant_of_a_sample_is_kept(spark, sf01):
     assert set(needed) <= set(s.variant)
     per = s.groupby(["id_dataset", "model", "dataset", "split", "sample_id"]).variant.nunique()
     assert (per >= len(needed)).all()
+
+
+def test_stored_sweep_leaves_nothing_to_resume(spark, sf01):
+    import tempfile
+    from oodscope.plans.detector_sweep import run_and_store
+    r = _tables(spark, sf01)
+    store = os.path.join(tempfile.mkdtemp(prefix="sweep-store-"), "results")
+    sw.write_results(r("run_results"), store)
+    args = (r("ood_benchmarks"), r("activations"), r("layer_packs"), r("classifier_heads"),
+            r("logit_rows"), r("dataset_splits"))
+    before = set(sw.resume_sweep(r("sweep_runs"), spark.read.parquet(store), r("ood_benchmarks"))
+                 .toPandas().uid)
+    metrics = run_and_store(spark, r("sweep_runs"), store, *args).toPandas()
+    after = set(sw.resume_sweep(r("sweep_runs"), spark.read.parquet(store), r("ood_benchmarks"))
+                .toPandas().uid)
+    complete = {u for u, g in metrics.groupby("uid") if g.auroc.notna().all()}
+    assert before and complete and set(metrics.uid) <= before
+    assert after <= before and not (after & complete)
+    again = run_and_store(spark, r("sweep_runs"), store, *args).toPandas()
+    assert not (set(again.uid) & complete)

@@ -511,3 +511,8 @@ def run_detector_sweep(spark: SparkSession, root: str) -> DataFrame:
 def approx_dknn_scores(spark: SparkSession, root: str) -> DataFrame:
     """10th-neighbour distance from inverted-file search."""
     return nb.approx_dknn_scores(spark, *_feat(spark, root))
+
+
+def method_cost_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each method's best AUROC beside its profiled time per implementation."""
+    return lb.method_cost_quality(build_leaderboard(spark, root), _t(spark, root, "cost_samples"))

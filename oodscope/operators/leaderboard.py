@@ -592,3 +592,42 @@ s AS (
 )
 SELECT w.*, b.p01, b.p99 FROM w JOIN b USING (id_dataset, ood_group)
 """
+
+
+def method_cost_quality(board: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each method's best near and far AUROC beside its profiled cost per implementation.
+
+    Quality is the best unshaped board row of the method per ID dataset (best
+    by near); cost is the mean time of each phase over distinct profiler
+    records, and total_time_s their sum over the fit, ID and OOD scoring phases.
+    """
+    plain = board.where(~F.col("method_label").contains("("))
+    best = best_rows(plain, ["id_dataset", "method_label"]).select(
+        "id_dataset", F.col("method_label").alias("method"), "uid", "near", "far")
+    c = costs.dropDuplicates(["profile_id"]).groupBy("method", "implementation").agg(
+        F.avg(F.when(F.col("phase") == "fit", F.col("time_s"))).alias("fit_time_s"),
+        F.avg(F.when(F.col("phase") == "id_score", F.col("time_s"))).alias("id_score_time_s"),
+        F.avg(F.when(F.col("phase") == "ood_score", F.col("time_s"))).alias("ood_score_time_s"))
+    total = (F.coalesce("fit_time_s", F.lit(0.0)) + F.coalesce("id_score_time_s", F.lit(0.0))
+             + F.coalesce("ood_score_time_s", F.lit(0.0)))
+    return best.join(c, on="method").select(
+        "id_dataset", "method", "implementation", "uid", "near", "far", "fit_time_s",
+        "id_score_time_s", "ood_score_time_s", total.alias("total_time_s"))
+
+
+METHOD_COST_QUALITY_SQL = BOARD_SQL + """
+, best AS (
+  SELECT * FROM board WHERE NOT contains(method_label, '(') QUALIFY row_number() OVER (
+    PARTITION BY id_dataset, method_label ORDER BY near DESC NULLS LAST, uid) = 1
+), c AS (
+  SELECT method, implementation,
+    avg(time_s) FILTER (WHERE phase = 'fit') AS fit_time_s,
+    avg(time_s) FILTER (WHERE phase = 'id_score') AS id_score_time_s,
+    avg(time_s) FILTER (WHERE phase = 'ood_score') AS ood_score_time_s
+  FROM (SELECT DISTINCT ON (profile_id) * FROM cost_samples) GROUP BY ALL
+)
+SELECT b.id_dataset, b.method_label AS method, c.implementation, b.uid, b.near, b.far, c.fit_time_s,
+  c.id_score_time_s, c.ood_score_time_s,
+  coalesce(c.fit_time_s, 0) + coalesce(c.id_score_time_s, 0) + coalesce(c.ood_score_time_s, 0) AS total_time_s
+FROM best b JOIN c ON c.method = b.method_label
+"""

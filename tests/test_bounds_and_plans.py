@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import reference_numpy as ref
+import brute_force as ref
 from oodscope import jobs
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-import reference_numpy as ref
+import brute_force as ref
 from oodscope import jobs
 
 

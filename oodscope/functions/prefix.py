@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  values: Sequence[str], outputs: Sequence[str],
-                 num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None, with_totals: bool = False) -> DataFrame:
     """Add inclusive running sums of `values` per `keys` in `order` as `outputs`.
 
     `order` must be a total order within each group (for example distinct
-    scores), so that "inclusive" is well defined.
+    scores), so that "inclusive" is well defined. With `with_totals`, each
+    group's total of every value is added as `<output>_total`, taken from the
+    small per-slice table at no extra shuffle.
     """
     keys = list(keys)
     ranged = (df.repartitionByRange(num_partitions, *keys, *order) if num_partitions
@@ -35,10 +37,13 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         *[F.sum(v).alias(f"_tot_{o}") for v, o in zip(values, outputs)])
     before_w = (Window.partitionBy(*keys).orderBy("_slice")
                 .rowsBetween(Window.unboundedPreceding, -1))
+    group_w = Window.partitionBy(*keys)
     offsets = totals.select(*keys, "_slice", *[
         F.coalesce(F.sum(f"_tot_{o}").over(before_w), F.lit(0)).alias(f"_off_{o}")
-        for o in outputs])
+        for o in outputs], *[F.sum(f"_tot_{o}").over(group_w).alias(f"{o}_total")
+                             for o in outputs if with_totals])
     joined = local.join(offsets, on=[*keys, "_slice"], how="inner")
     return joined.select(
         *[c for c in df.columns],
-        *[(F.col(f"_loc_{o}") + F.col(f"_off_{o}")).alias(o) for o in outputs])
+        *[(F.col(f"_loc_{o}") + F.col(f"_off_{o}")).alias(o) for o in outputs],
+        *[F.col(f"{o}_total") for o in outputs if with_totals])

@@ -24,7 +24,7 @@ def usable(score: Column) -> Column:
 
 
 def threshold_table(labeled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct scores per group with pos, neg and inclusive running tp, fp.
+    """Distinct scores per group with pos, neg, inclusive running tp, fp and totals P, N.
 
     `labeled` holds `keys`, a usable `score` and `is_ood` (1 for OOD, 0 for ID).
     """
@@ -32,7 +32,9 @@ def threshold_table(labeled: DataFrame, keys: Sequence[str]) -> DataFrame:
     dist = labeled.groupBy(*keys, "score").agg(
         F.sum("is_ood").cast("long").alias("pos"),
         F.sum(F.lit(1) - F.col("is_ood")).cast("long").alias("neg"))
-    return running_sums(dist, keys, [F.col("score").desc()], ["pos", "neg"], ["tp", "fp"])
+    t = running_sums(dist, keys, [F.col("score").desc()], ["pos", "neg"], ["tp", "fp"],
+                     with_totals=True)
+    return t.withColumnRenamed("tp_total", "P").withColumnRenamed("fp_total", "N")
 
 
 def metrics_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,8 +43,7 @@ def metrics_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     Ties count half in AUROC: sum neg * (2 tp - pos) / (2 P N).
     """
     keys = list(keys)
-    totals = table.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    t = table.join(totals, on=keys)
+    t = table
     P = F.col("P").cast("double")
     N = F.col("N").cast("double")
     tpr = F.try_divide(F.col("tp").cast("double"), P)
@@ -125,9 +126,7 @@ def roc_curve(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFram
     """One ROC operating point per (uid, ood_dataset, distinct score threshold)."""
     keys = ["uid", "ood_dataset"]
     rows = role_rows(run_scores, sweep_runs, benchmarks).where(usable(F.col("score")))
-    table = threshold_table(rows, keys)
-    totals = table.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    t = table.join(totals, on=keys)
+    t = threshold_table(rows, keys)
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return t.select(
         "uid", "ood_dataset", F.col("score").alias("threshold"),

@@ -115,3 +115,18 @@ def test_gaussian_pack_scores(spark, root, relative):
                                   ["full"], relative).collect()
     got = {(g["id_dataset"], g["model"], g["sample_id"], g["split"]): g["score"] for g in got}
     _close(got, ref.gaussian_pack(root, "full", relative), 1e-5)
+
+
+def test_head_logits_join_path_matches_kernel(spark, root):
+    def key(rows):
+        return {r["feat_id"]: r["logits"] for r in rows}
+
+    kernel = key(jobs.head_logits(spark, root).collect())
+    spark.conf.set("oodscope.maxStateBytes", "64")
+    try:
+        joined = key(jobs.head_logits(spark, root).collect())
+    finally:
+        spark.conf.unset("oodscope.maxStateBytes")
+    assert kernel.keys() == joined.keys()
+    for k, v in kernel.items():
+        assert joined[k] == pytest.approx(v, rel=1e-9, abs=1e-9)

@@ -10,20 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oodscope.functions.lineage import drop_copies
+from oodscope.operators import features as fe
+from oodscope.operators import gaussian as gs
 from oodscope.operators import leaderboard as lb
 from oodscope.operators import logit_detectors as ld
 from oodscope.operators import metrics as mt
+from oodscope.operators import neighbors as nb
+from oodscope.operators import shaping as sh
 from oodscope.operators import validation as va
-from oodscope.operators import features as fe
+from oodscope.operators.catalog import class_counts
+from oodscope.operators.gram import gram_scores as gram_job
 from oodscope.plans import benchmarks as bm
-from oodscope.sources.tables import read_table
-from oodscope.functions.lineage import drop_copies
-from oodscope.sources import manifests as mf
-from oodscope.operators.catalog import class_counts as _class_counts
 from oodscope.plans import sweep as sw
-from oodscope.operators import shaping as sh
-from oodscope.operators import gaussian as gs
-from oodscope.operators import neighbors as nb
+from oodscope.plans.coverage import sample_coverage as coverage_job
+from oodscope.plans.detector_sweep import detector_sweep
+from oodscope.sources import images as im
+from oodscope.sources import manifests as mf
+from oodscope.sources.results import pack_scores
+from oodscope.sources.tables import read_table
+from oodscope.streaming.msp_alerts import streaming_msp_alerts as msp_alerts_job
+from oodscope.streaming.score_ingest import streaming_score_ingest as score_ingest_job
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -316,7 +323,6 @@ def flatten_run_params(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_score_arrays(spark: SparkSession, root: str) -> DataFrame:
     """One ordered score array per (run, dataset, split)."""
-    from oodscope.sources.results import pack_scores
     return pack_scores(_t(spark, root, "run_scores"))
 
 
@@ -437,20 +443,17 @@ def fisher_pack_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_score_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Arriving scores ingested exactly once into a score store."""
-    from oodscope.streaming.score_ingest import streaming_score_ingest as run
-    return run(spark, root)
+    return score_ingest_job(spark, root)
 
 
 def streaming_msp_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly row and low-confidence counts over arriving logit rows."""
-    from oodscope.streaming.msp_alerts import streaming_msp_alerts as run
-    return run(spark, root)
+    return msp_alerts_job(spark, root)
 
 
 # Images.
 
 def _images(spark, root, fail_fast=False):
-    from oodscope.sources import images as im
     return im.ingest_images(_samples(spark, root), _t(spark, root, "image_blobs"), fail_fast)
 
 
@@ -461,7 +464,6 @@ def ingest_images(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_split_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Identical image files shared between (dataset, split) pairs."""
-    from oodscope.sources import images as im
     return im.cross_split_overlap(_samples(spark, root), _t(spark, root, "image_blobs"))
 
 
@@ -471,13 +473,12 @@ def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
     Each ID dataset's own train, val and test images and the test images of
     its paired OOD datasets are preprocessed with the ID dataset's constants.
     """
-    from oodscope.sources import images as im
     splits = _t(spark, root, "dataset_splits")
     decoded = _images(spark, root).where(F.col("status") == "ok")
     roles = mf.benchmark_roles(_samples(spark, root), _t(spark, root, "ood_benchmarks"))
     ood = decoded.join(roles.select("id_dataset", "dataset", "sample_id"),
                        on=["dataset", "sample_id"]).where(F.col("split") == "test")
-    own = (decoded.join(F.broadcast(_class_counts(splits).select(F.col("dataset"))),
+    own = (decoded.join(F.broadcast(class_counts(splits).select(F.col("dataset"))),
                         on="dataset", how="left_semi")
            .withColumn("id_dataset", F.col("dataset")).where(F.col("split") != "test"))
     both = ood.unionByName(own)
@@ -486,20 +487,17 @@ def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Expected, covered, missing and extra samples per model and dataset split."""
-    from oodscope.plans.coverage import sample_coverage as run
-    return run(_samples(spark, root), _t(spark, root, "activations"), _t(spark, root, "layer_packs"),
-               _t(spark, root, "ood_benchmarks"))
+    return coverage_job(_samples(spark, root), _t(spark, root, "activations"),
+                        _t(spark, root, "layer_packs"), _t(spark, root, "ood_benchmarks"))
 
 
 def gram_scores(spark: SparkSession, root: str) -> DataFrame:
     """Gram-matrix deviation per scored sample."""
-    from oodscope.operators.gram import gram_scores as run
-    return run(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))
+    return gram_job(spark, *_feat(spark, root), _t(spark, root, "classifier_heads"))
 
 
 def run_detector_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Metrics of every unfinished registry run the sweep computes, per OOD dataset."""
-    from oodscope.plans.detector_sweep import detector_sweep
     _, metrics = detector_sweep(
         spark, _t(spark, root, "sweep_runs"), _t(spark, root, "run_results"),
         _t(spark, root, "ood_benchmarks"), _t(spark, root, "activations"),

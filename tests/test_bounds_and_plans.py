@@ -81,3 +81,12 @@ def test_no_row_udf_or_single_partition(spark, data_dir, job):
 def test_per_group_limits_are_pushed_before_the_shuffle(spark, data_dir):
     df = jobs.head_limit_samples(spark, os.path.join(data_dir, "sf0.01"))
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scored_layer_filter_and_pruning_reach_the_scan(spark, data_dir):
+    df = jobs.head_logits(spark, os.path.join(data_dir, "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "activation" in line]
+    assert scans
+    assert all("DataFilters: [" in s and "layer#" in s.split("DataFilters:")[1] for s in scans)
+    assert all("extracted_at" not in s.split("DataFilters:")[0] for s in scans)

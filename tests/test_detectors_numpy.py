@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 import brute_force as ref
@@ -130,3 +131,27 @@ def test_head_logits_join_path_matches_kernel(spark, root):
     assert kernel.keys() == joined.keys()
     for k, v in kernel.items():
         assert joined[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_fitted_state_round_trips(spark, root):
+    import tempfile
+    from oodscope.operators import gaussian as gs
+
+    def r(n):
+        return spark.read.parquet(os.path.join(root, f"{n}.parquet"))
+
+    fit, _ = gs.feature_tables(r("activations"), r("layer_packs"))
+    cls = gs.class_gaussian(spark, fit, r("dataset_splits"))
+    pca = gs.pca_state(spark, fit)
+    folder = tempfile.mkdtemp(prefix="state-")
+    gs.save_gaussian_state(spark, cls, os.path.join(folder, "gaussian"))
+    gs.save_pca_state(spark, pca, os.path.join(folder, "pca"))
+    for row in spark.read.parquet(os.path.join(folder, "gaussian")).collect():
+        st = cls[(row["id_dataset"], row["model"])]
+        assert list(row["classes"]) == list(st["classes"])
+        assert np.allclose(np.asarray(row["precision"]), st["P"])
+        assert np.allclose(np.asarray(row["means"]), st["mus"])
+    for row in spark.read.parquet(os.path.join(folder, "pca")).collect():
+        st = pca[(row["id_dataset"], row["model"])]
+        assert np.allclose(np.asarray(row["eigenvectors"]).T, st["evecs"])
+        assert np.allclose(row["mean"], st["o"])

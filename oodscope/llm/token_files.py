@@ -9,7 +9,9 @@ it wants, and never touches the tokens to learn lengths and positions.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from oodscope.config import run_folder
-from oodscope.llm.texts import slabs
+from oodscope.llm.texts import SLAB_CHARS, slabs
 
 # The id that ends each document.
 END_ID = 2
-# Distinct words whose ids a Python worker remembers.
+# Distinct units of text whose ids a Python worker remembers.
 MEMO_WORDS = 400_000
 # Token lists repeat few values, so they get a dictionary; ids and positions rise, so they get deltas.
 LAYOUT = {
@@ -41,29 +43,48 @@ LAYOUT = {
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts in units of a word or less, remembering the ids of those seen before.
 
-    Exact for tokenizers that drop white space before they split: no token then
-    spans a space or a line end, so a text's ids are those of its words in turn.
+    Exact for tokenizers that ignore white space and case and part letters and digits from
+    signs before anything else: no token then spans two units, and a text's ids are those
+    of its units in turn. Where a sign could belong to the letter before it, or where special
+    tokens may be spelled out, units are whole words.
     """
 
+    words = re.compile(r"[^ \n]+")
+    units = re.compile(r"[^\w \n]*\w+|[^\w \n]+")
+    unclear = re.compile(r"\w[^\x00-\x7f\w]|[_İ]|<\|")
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian 32-bit integers."""
-        return b"".join(self._encode(part.replace("\n", " ").split(" ")) for part in slabs(text))
-
-    def _encode(self, words: list[str]) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text as little-endian 32-bit integers."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for ids, text in zip(out, texts):
+            for part in slabs(text):
+                waiting.append((ids, (self.words if self.unclear.search(part) else self.units).findall(part)))
+                size += len(part)
+                if size > SLAB_CHARS:
+                    self._encode(waiting)
+                    waiting, size = [], 0
+        self._encode(waiting)
+        return [b"".join(ids) for ids in out]
+
+    def _encode(self, waiting: list[tuple[list[bytes], list[str]]]) -> None:
         if len(self.known) > MEMO_WORDS:
             self.known.clear()
-        if new := [w for w in {*words} if w not in self.known]:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        new = {u: u.lower() if u.isascii() else u for _, units in waiting for u in units if u not in self.known}
+        plain = [u for u in {*new.values()} if u not in self.known]
+        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        self.known.update((u, array("i", e.ids).tobytes()) for u, e in zip(plain, found))
+        self.known.update((u, self.known[p]) for u, p in new.items())
+        for ids, units in waiting:
+            ids += map(self.known.__getitem__, units)
 
 
 @cache
@@ -84,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 some = batch.slice(k, 500)
-                ids = [encoder.encode(t or "") + end for t in some["text"].to_pylist()]
+                ids = [x + end for x in encoder.encode([t or "" for t in some["text"].to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in ids])
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -28,11 +30,11 @@ FIT_DOCUMENTS = 10_000
 # The words and beginnings that the models choose from: those held by this many of the
 # documents, and by the most unexpected number of any category's.
 MIN_DOCUMENTS = 4
-TERMS = 4000
+TERMS = 1000
 # Letters of a word's beginnings.
 BEGINNINGS = range(4, 8)
 FOLDS = 3
-STEPS = 150
+STEPS = 100
 # Weight of the penalty on absolute coefficients, which leaves only telling words.
 PENALTY = 2.0
 # Documents whose last category is at least this likely are rejected.
@@ -144,10 +146,11 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES, lim
     if not len(Y):
         return Chain({}, [(0.0, np.zeros(k)) for k in range(len(categories))])
     chosen = _telling_terms(sample, Y.mean(0))
-    held = sample.select("h", F.array_intersect("terms", F.lit(chosen).cast("array<string>")).alias("terms")).orderBy("h").collect()
-    number = {t: i for i, t in enumerate(chosen)}
-    pairs = np.array([(r, number[t]) for r, x in enumerate(held) for t in x.terms], int).reshape(-1, 2)
-    X, fold, earlier, fitted = Held(pairs[:, 0], pairs[:, 1], len(Y), len(chosen)), np.arange(len(Y)) % FOLDS, np.zeros((len(Y), 0)), []
+    held = (sample.select("h", F.array_intersect("terms", F.lit(chosen).cast("array<string>")).alias("terms"))
+            .orderBy("h").select("terms").toArrow()["terms"].combine_chunks())
+    X = Held(np.repeat(np.arange(len(Y)), np.diff(held.offsets.to_numpy())),
+             pc.index_in(held.flatten(), pa.array(chosen, pa.string())).to_numpy(zero_copy_only=False), len(Y), len(chosen))
+    fold, earlier, fitted = np.arange(len(Y)) % FOLDS, np.zeros((len(Y), 0)), []
     for k in range(len(categories)):
         fitted.append(X.fit(Y[:, k], earlier, np.ones(len(Y), bool)))
         if k + 1 < len(categories):
@@ -156,7 +159,7 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES, lim
                 model = X.fit(Y[:, k], earlier, fold != f)
                 unseen[fold == f] = model(X.sums(model.words), earlier)[fold == f]
             earlier = np.c_[earlier, unseen]
-    return Chain({t: np.array([m.words[i] for m in fitted]) for t, i in number.items() if any(m.words[i] for m in fitted)},
+    return Chain({t: np.array([m.words[i] for m in fitted]) for i, t in enumerate(chosen) if any(m.words[i] for m in fitted)},
                  [(m.bias, m.earlier) for m in fitted])
 
 

@@ -40,7 +40,7 @@ PENALTY = 2.0
 # Documents whose last category is at least this likely are rejected.
 THRESHOLD = 0.5
 # Distinct words whose telling terms a Python worker remembers.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -107,7 +107,7 @@ class Chain:
     models: list[tuple[float, np.ndarray]]
 
     def __post_init__(self):
-        self.telling: dict[str, list[str]] = {}  # of words seen so far
+        self.telling: dict[str, tuple[str, ...]] = {}  # of words seen so far
 
     def probabilities(self, texts: pd.Series) -> np.ndarray:
         """One row for each text, one column for each category."""
@@ -123,7 +123,7 @@ class Chain:
         held: set[str] = set()
         for word in words_of(text):
             if (found := self.telling.get(word)) is None:
-                found = self.telling[word] = [t for t in terms_of(word) if t in self.terms]
+                found = self.telling[word] = tuple(t for t in terms_of(word) if t in self.terms)
             held.update(found)
         return sum((self.terms[t] for t in held), np.zeros(len(self.models)))
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oodscope.functions.lineage import materialize
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  values: Sequence[str], outputs: Sequence[str],
@@ -28,7 +29,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     keys = list(keys)
     ranged = (df.repartitionByRange(num_partitions, *keys, *order) if num_partitions
               else df.repartitionByRange(*keys, *order))
-    ranged = ranged.withColumn("_slice", F.spark_partition_id())
+    # Written once: two branches read the slices, and each would otherwise draw its own bounds.
+    ranged = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     local_w = (Window.partitionBy(*keys, "_slice").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(v).over(local_w).alias(f"_loc_{o}")

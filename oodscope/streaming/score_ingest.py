@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +21,27 @@ from oodscope.functions.lineage import drop_copies
 from oodscope.sources.tables import stream_table
 
 COLUMNS = ["score_id", "uid", "dataset", "split", "sample_id", "score", "scored_at"]
+# Named when reading, since Spark would take a partition folder of digits for a number.
+SCHEMA = ("score_id long, uid string, dataset string, split string, sample_id long, score double, "
+          "scored_at timestamp")
 
 
-def _store_exists(spark: SparkSession, store: str) -> bool:
+def _stored(spark: SparkSession, store: str) -> DataFrame | None:
+    """The store's rows, or None if nothing has been written yet; any other failure is raised."""
     try:
-        spark.read.parquet(store).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return spark.read.schema(SCHEMA).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def ingest_batch(batch: DataFrame, store: str) -> None:
-    """Append the batch's new score_ids to the store."""
-    spark = batch.sparkSession
+    """Append the batch's new score_ids to the store, reading only the partitions of the batch's runs."""
     rows = drop_copies(batch.select(*COLUMNS), "score_id")
-    if _store_exists(spark, store):
-        uids = rows.select("uid").distinct()
-        stored = spark.read.parquet(store).join(F.broadcast(uids), on="uid", how="left_semi")
-        rows = rows.join(stored.select("score_id"), on="score_id", how="left_anti")
+    if (stored := _stored(batch.sparkSession, store)) is not None:
+        uids = [r.uid for r in rows.select("uid").distinct().collect()]
+        rows = rows.join(stored.where(F.col("uid").isin(uids)).select("score_id"), on="score_id", how="left_anti")
     rows.write.mode("append").partitionBy("uid").parquet(store)
 
 
@@ -52,7 +56,7 @@ def start_score_ingest(stream: DataFrame, store: str, checkpoint: str, available
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The score store in its source column order."""
-    return spark.read.parquet(store).select(*COLUMNS)
+    return spark.read.schema(SCHEMA).parquet(store).select(*COLUMNS)
 
 
 def streaming_score_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from oodscope.llm.texts import slabs
 SPACE = "▁"
 _SIGNS = r"!-/:-@\[-`{-~"
 # Distinct words whose ids a Python worker remembers.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 
 
 class _Known(dict):
@@ -65,7 +65,7 @@ class StreamingEncoder:
         joined = {m for piece in self.ids for m in re.findall(rf"([^{SPACE}{_SIGNS}])[{_SIGNS}]", piece)}
         self.joined = re.compile(f"[{re.escape(''.join(sorted(joined)))}]" if joined else r"(?!)")
         self.known = _Known(self._unit)
-        self.apart = lru_cache(1 << 18)(lambda left, right: self.merge(left + right) == ([left] if left else []) + [right])
+        self.apart = lru_cache(1 << 17)(lambda left, right: self.merge(left + right) == ([left] if left else []) + [right])
 
     def merge(self, text: str) -> list[str]:
         """The model's own merging, best score first, for texts of a piece or two."""

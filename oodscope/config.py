@@ -43,12 +43,12 @@ DEFAULT_FILTER = {
 # Shaping flags in label order, with their display names.
 SHAPING_FLAGS = (("use_react", "react"), ("use_ash", "ash"), ("use_scale", "scale"))
 
-# Largest fitted state (bytes) shipped to executors in one broadcast.
+# Largest key filter (bytes) shipped to executors in one broadcast.
 DEFAULT_MAX_STATE_BYTES = 256 * 1024 * 1024
 
 
 def max_state_bytes(spark: SparkSession) -> int:
-    """Byte limit for broadcast model state (`oodscope.maxStateBytes`)."""
+    """Byte limit for one broadcast key filter (`oodscope.maxStateBytes`)."""
     value = spark.conf.get("oodscope.maxStateBytes", None)
     return int(value) if value else DEFAULT_MAX_STATE_BYTES
 

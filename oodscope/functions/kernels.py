@@ -2,8 +2,8 @@
 
 Linear heads, pseudo-inverse covariances and principal bases are matrices of
 model size (classes x width, width x width), never data size. They are
-collected once, checked against a byte limit, broadcast, and applied with
-NumPy matrix products inside `mapInPandas`, batch by batch. Rows are never
+collected once, broadcast model by model, and applied with NumPy matrix
+products inside `mapInPandas`, batch by batch. Rows are never
 grouped by model, so a model holding a third of all rows still spreads over
 every task.
 """
@@ -15,41 +15,22 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oodscope.config import max_state_bytes
 
+class ModelStates:
+    """Fitted state by model, each in a broadcast of its own.
 
-class StateTooLarge(RuntimeError):
-    """Fitted state exceeds the broadcast byte limit."""
-
-
-def state_nbytes(state: dict) -> int:
-    """Bytes of all NumPy arrays in a nested state dict."""
-    total = 0
-    for v in state.values():
-        if isinstance(v, dict):
-            total += state_nbytes(v)
-        elif isinstance(v, np.ndarray):
-            total += v.nbytes
-        elif isinstance(v, (tuple, list)):
-            total += sum(x.nbytes for x in v if isinstance(x, np.ndarray))
-    return total
-
-
-def broadcast_state(spark: SparkSession, state: dict, limit: int | None = None):
-    """Broadcast a state dict after checking its size."""
-    limit = limit if limit is not None else max_state_bytes(spark)
-    size = state_nbytes(state)
-    if size > limit:
-        raise StateTooLarge(f"fitted state is {size} bytes, above the {limit}-byte limit")
-    return spark.sparkContext.broadcast(state)
+    A task fetches a model's state when it first meets one of its rows, so the
+    number of models bounds neither what is fitted nor what one task holds.
+    """
 
+    def __init__(self, spark: SparkSession, states: dict):
+        self._states = {key: spark.sparkContext.broadcast(state) for key, state in states.items()}
 
-def estimated_bytes(df: DataFrame, array_col: str) -> int:
-    """Bytes of the doubles held in `array_col` over all rows (a small aggregate)."""
-    row = df.agg(F.sum(F.size(array_col)).alias("n")).first()
-    return int(row["n"] or 0) * 8
+    def get(self, key: tuple):
+        """The state of a model, or None if it has none."""
+        state = self._states.get(key)
+        return None if state is None else state.value
 
 
 def stack(values: Sequence) -> np.ndarray:
@@ -80,16 +61,8 @@ def map_by_key(df: DataFrame, keys: Sequence[str], schema: str,
     return df.mapInPandas(run, schema=schema)
 
 
-def collect_heads(heads: DataFrame, limit: int | None = None) -> dict:
-    """{(id_dataset, model): (W classes x width, b)} from deduplicated head rows.
-
-    The heads' size is checked with a small aggregate before anything is collected.
-    """
-    spark = heads.sparkSession
-    limit = limit if limit is not None else max_state_bytes(spark)
-    size = estimated_bytes(heads, "weights")
-    if size > limit:
-        raise StateTooLarge(f"classifier heads hold {size} bytes, above the {limit}-byte limit")
+def collect_heads(heads: DataFrame) -> dict:
+    """{(id_dataset, model): (W classes x width, b)} from deduplicated head rows."""
     rows = heads.select("id_dataset", "model", "class", "weights", "bias").collect()
     grouped: dict = {}
     for r in rows:

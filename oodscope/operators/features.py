@@ -7,10 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oodscope.functions.arrays import dot
 from oodscope.functions.lineage import drop_copies
-from oodscope.functions.kernels import (StateTooLarge, broadcast_state, collect_heads, map_by_key,
-                                        stack)
+from oodscope.functions.kernels import ModelStates, collect_heads, map_by_key, stack
 from oodscope.operators.catalog import heads as dedup_heads
 from oodscope.operators.catalog import layer_predicate, pack_layers, scored_layers
 from oodscope.operators.validation import valid_activations
@@ -59,39 +57,16 @@ def pool_features(acts: DataFrame) -> DataFrame:
                         pooled(F.col("activation"), F.col("shape")).alias("pooled"))
 
 
-def _head_logits_join(rows: DataFrame, heads: DataFrame) -> DataFrame:
-    """Head logits by joining rows to per-class head rows (for heads too large to broadcast).
-
-    The join on (id_dataset, model) is skewed by design; adaptive execution
-    splits the hot model's partitions.
-    """
-    h = heads.select("id_dataset", "model", "class", "weights", "bias")
-    widths = h.groupBy("id_dataset", "model").agg(F.min(F.size("weights")).alias("_w"))
-    r = rows.join(widths, on=["id_dataset", "model"]).where(F.size("activation") == F.col("_w"))
-    z = r.join(h, on=["id_dataset", "model"]).select(
-        *ROW_COLUMNS, "class", (dot(F.col("weights"), F.col("activation")) + F.col("bias")).alias("z"))
-    g = z.groupBy(*ROW_COLUMNS).agg(F.sort_array(F.collect_list(F.struct("class", "z"))).alias("_z"))
-    return g.select(*ROW_COLUMNS, F.transform("_z", lambda s: s["z"]).alias("logits"))
-
-
 def head_logits(spark: SparkSession, rows: DataFrame, heads: DataFrame,
                 keep_activation: bool = False) -> DataFrame:
     """logits = W h + b for rows whose width matches their model's head.
 
-    Heads under the broadcast limit go through a NumPy matrix product per
-    Arrow batch; larger heads use a shuffle join per class.
+    One NumPy matrix product per model and Arrow batch.
     """
-    heads = dedup_heads(heads)
-    try:
-        bc = broadcast_state(spark, collect_heads(heads))
-    except StateTooLarge:
-        out = _head_logits_join(rows, heads)
-        if keep_activation:
-            out = out.join(rows.select("feat_id", "activation"), on="feat_id")
-        return out
+    states = ModelStates(spark, collect_heads(dedup_heads(heads)))
 
     def fn(key, part: pd.DataFrame):
-        st = bc.value.get(key)
+        st = states.get(key)
         if st is None:
             return None
         W, b = st

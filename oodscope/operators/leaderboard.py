@@ -330,6 +330,11 @@ def _param_text(field: str, dtype) -> Column:
                         F.lit("]"))
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("true")).when(~c, F.lit("false"))
+    if isinstance(dtype, T.DoubleType):
+        # Small and large doubles are written with an exponent; as decimals they are written out.
+        plain = F.rtrim(F.format_string("%.24f", c), F.lit("0"))
+        return F.when(~c.cast("string").contains("E"), c.cast("string")).otherwise(
+            F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain))
     return c.cast("string")
 
 

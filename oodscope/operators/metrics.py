@@ -197,30 +197,28 @@ def conformal_pvalues(run_scores: DataFrame, sweep_runs: DataFrame) -> DataFrame
                       ((F.lit(1.0) + F.coalesce("ge", F.lit(0))) / (n + 1)).alias("p_value"))
 
 
-def quantize(score: Column, resolution: int = 4000, floor_scale: float = 1e-9) -> Column:
-    """Monotone, order-preserving coarsening of a score to a few distinct values.
-
-    sign(s) * ln(1 + |s| / floor_scale) grows strictly with s; flooring it on a
-    grid of 1 / resolution merges only scores within about 1 / resolution of
-    each other in relative terms, so tied-half AUROC moves by at most half the
-    share of (OOD, ID) pairs that close together.
-    """
-    f = F.signum(score) * F.log1p(F.abs(score) / F.lit(floor_scale))
-    return F.floor(f * F.lit(float(resolution))).cast("double")
+# Quantiles of the ID scores at which bins begin: closer together towards 0, so that low AUROCs
+# keep their relative error too.
+BIN_EDGES = (0.0, *(1.015 ** -k for k in range(464, -1, -1)))
 
 
-def approx_auroc(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame,
-                 resolution: int = 4000) -> DataFrame:
-    """AUROC per (uid, ood_dataset) over quantized scores.
+def approx_auroc(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """AUROC per (uid, ood_dataset) over binned scores.
 
-    Quantizing is a per-row expression, and the map-side combine of the
-    (group, quantized score) counts shrinks each group to a bounded number of
-    distinct values before anything is sorted.
+    Bins begin at quantiles of the run's own ID scores, taken from a sketch, and
+    every edge is a bin by itself. Only scores between two edges become ties, and
+    few ID scores lie there, however closely a run packs its scores. Counts per
+    bin are combined before the shuffle, so that little is left to sort.
     """
     keys = ["uid", "ood_dataset"]
-    rows = role_rows(run_scores, sweep_runs, benchmarks).where(usable(F.col("score")))
-    coarse = rows.select(*keys, quantize(F.col("score"), resolution).alias("score"), "is_ood")
-    m = metrics_from_table(threshold_table(coarse, keys), keys)
+    rows = materialize(role_rows(run_scores, sweep_runs, benchmarks).where(usable(F.col("score")))
+                       .select(*keys, "score", "is_ood"))
+    edges = rows.where("is_ood = 0").groupBy("uid").agg(F.array_distinct(F.percentile_approx(
+        "score", list(BIN_EDGES), 100_000)).alias("edges"))
+    below = F.size(F.filter("edges", lambda edge: edge < F.col("score")))
+    binned = rows.join(edges, on="uid").select(
+        *keys, (below * 2 + F.array_contains("edges", F.col("score")).cast("int")).alias("score"), "is_ood")
+    m = metrics_from_table(threshold_table(binned, keys), keys)
     base = expected_pairs(run_scores, sweep_runs, benchmarks).select(*keys)
     return base.join(m.select(*keys, "auroc"), on=keys, how="left")
 

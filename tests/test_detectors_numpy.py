@@ -41,14 +41,12 @@ def test_dknn(spark, root):
     _close(got, ref.dknn(root), 1e-6)
 
 
-def test_blocked_search_matches_broadcast_search(spark, root):
+def test_small_blocks_find_the_same_neighbours(spark, root):
     spark.conf.set("oodscope.knnBlockRows", "7")
-    spark.conf.set("oodscope.maxStateBytes", "1000")
     try:
         got = {(r["feat_id"], r["k"]): r["score"] for r in jobs.dknn_scores(spark, root).collect()}
     finally:
         spark.conf.unset("oodscope.knnBlockRows")
-        spark.conf.unset("oodscope.maxStateBytes")
     _close(got, ref.dknn(root), 1e-6)
 
 
@@ -80,7 +78,9 @@ def test_she(spark, root):
 
 def test_approx_dknn_bounds(spark, root):
     exact = ref.dknn(root, ks=(10,))
-    got = {r["feat_id"]: r["score"] for r in jobs.approx_dknn_scores(spark, root).collect()}
+    rows = jobs.approx_dknn_scores(spark, root).collect()
+    got = {r["feat_id"]: r["score"] for r in rows}
+    assert len(rows) == len(got)
     assert set(got) == {f for f, _ in exact}
     close = 0
     for (fid, _), v in exact.items():
@@ -118,21 +118,6 @@ def test_gaussian_pack_scores(spark, root, relative):
     _close(got, ref.gaussian_pack(root, "full", relative), 1e-5)
 
 
-def test_head_logits_join_path_matches_kernel(spark, root):
-    def key(rows):
-        return {r["feat_id"]: r["logits"] for r in rows}
-
-    kernel = key(jobs.head_logits(spark, root).collect())
-    spark.conf.set("oodscope.maxStateBytes", "64")
-    try:
-        joined = key(jobs.head_logits(spark, root).collect())
-    finally:
-        spark.conf.unset("oodscope.maxStateBytes")
-    assert kernel.keys() == joined.keys()
-    for k, v in kernel.items():
-        assert joined[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
-
-
 def test_fitted_state_round_trips(spark, root):
     import tempfile
     from oodscope.operators import gaussian as gs

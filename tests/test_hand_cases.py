@@ -98,7 +98,6 @@ def test_ash_and_scale_factor():
 
 def test_knn_distances_small_bank(spark):
     spark.conf.set("oodscope.knnBlockRows", "2")
-    spark.conf.set("oodscope.maxStateBytes", "8")
     try:
         bank = spark.createDataFrame([("m", 1, [1.0, 0.0]), ("m", 2, [0.0, 1.0]), ("m", 3, [-1.0, 0.0])],
                                      "k string, bank_id long, vec array<double>")
@@ -106,12 +105,11 @@ def test_knn_distances_small_bank(spark):
         q = q.select("k", "feat_id", l2_normalized(F.col("a")).alias("vec"))
         d = knn_distances(spark, q, bank, ["k"], 3).first()["dists"]
         assert d == pytest.approx([0.0, 1.414214, 2.0], abs=1e-6)
-        spark.conf.unset("oodscope.maxStateBytes")
+        spark.conf.unset("oodscope.knnBlockRows")
         d = knn_distances(spark, q, bank, ["k"], 3).first()["dists"]
         assert d == pytest.approx([0.0, 1.414214, 2.0], abs=1e-6)
     finally:
         spark.conf.unset("oodscope.knnBlockRows")
-        spark.conf.unset("oodscope.maxStateBytes")
 
 
 def _board(spark, rows):
@@ -208,3 +206,29 @@ def test_fisher_combination_of_two_layers(spark):
     assert p[("l1", 2.5)] == pytest.approx(0.5)
     assert p[("l2", 4.0)] == pytest.approx(0.25)
     assert -2 * (math.log(0.5) + math.log(0.25)) == pytest.approx(4.158883, abs=1e-6)
+
+
+@pytest.mark.parametrize("scale,offset", [(1e-6, -1.0), (1.0, 1e6), (1.0, 0.0)])
+def test_approx_auroc_of_packed_and_shifted_scores(spark, scale, offset):
+    from oodscope.operators.metrics import approx_auroc, evaluate_scores
+    score = (F.randn(3) + F.when(F.col("id") % 2 == 1, 0.7).otherwise(0.0)) * scale + offset
+    scores = spark.range(20_000).select(
+        F.col("id").alias("score_id"), F.lit("u").alias("uid"),
+        F.when(F.col("id") % 2 == 1, "far").otherwise("own").alias("dataset"),
+        F.lit("test").alias("split"), F.col("id").alias("sample_id"), score.alias("score"))
+    runs = spark.createDataFrame([("u", "own")], "uid string, id_dataset string")
+    pairs = spark.createDataFrame([("own", "far", "far")], "id_dataset string, ood_group string, ood_dataset string")
+    exact = evaluate_scores(scores, runs, pairs).first().auroc
+    assert 0.6 < exact < 0.8
+    assert approx_auroc(scores, runs, pairs).first().auroc == pytest.approx(exact, rel=0.01)
+
+
+def test_parameters_are_written_without_exponents(spark):
+    from oodscope.operators.leaderboard import run_params
+    values = [(0.0005, "0.0005"), (0.9, "0.9"), (1000.0, "1000.0"), (2.5e8, "250000000.0"), (1e-7, "0.0000001")]
+    rows = spark.createDataFrame(
+        [(str(i), "d", (v, None), (["l"],)) for i, (v, _) in enumerate(values)],
+        "uid string, ood_dataset string, init_params struct<eps: double, `null`: string>, "
+        "fit_params struct<feature_layers_id: array<string>>")
+    got = {r.uid: r.params for r in run_params(rows).collect()}
+    assert got == {str(i): {"eps": text} for i, (_, text) in enumerate(values)}

@@ -17,10 +17,12 @@ from oodscope.operators import leaderboard as lb
 from oodscope.operators import logit_detectors as ld
 from oodscope.operators import metrics as mt
 from oodscope.operators import neighbors as nb
+from oodscope.operators import run_comparison as rc
 from oodscope.operators import shaping as sh
 from oodscope.operators import validation as va
-from oodscope.operators.catalog import class_counts
+from oodscope.operators.catalog import distinct_pairs
 from oodscope.operators.gram import gram_scores as gram_job
+from oodscope.operators.inference import network_features
 from oodscope.plans import benchmarks as bm
 from oodscope.plans import sweep as sw
 from oodscope.plans.coverage import sample_coverage as coverage_job
@@ -30,6 +32,7 @@ from oodscope.sources import manifests as mf
 from oodscope.sources.results import pack_scores
 from oodscope.sources.tables import read_table
 from oodscope.streaming.msp_alerts import streaming_msp_alerts as msp_alerts_job
+from oodscope.streaming.run_metrics import streaming_run_metrics as run_metrics_job
 from oodscope.streaming.score_ingest import streaming_score_ingest as score_ingest_job
 
 
@@ -153,6 +156,21 @@ def conformal_pvalues(spark: SparkSession, root: str) -> DataFrame:
     return mt.conformal_pvalues(_t(spark, root, "run_scores"), _t(spark, root, "sweep_runs"))
 
 
+def alarm_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's threshold at 5% false alarms and the alarm rates it gives."""
+    return rc.alarm_threshold_report(*_score_tables(spark, root))
+
+
+def runs_tied_with_best(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose AUROC can't be told from the best run's, per ID and OOD dataset."""
+    return rc.runs_tied_with_best(*_score_tables(spark, root))
+
+
+def streaming_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """ROC metrics of each run, kept current as its scores arrive."""
+    return run_metrics_job(spark, root)
+
+
 # Validation.
 
 def validate_activations(spark: SparkSession, root: str) -> DataFrame:
@@ -470,19 +488,31 @@ def cross_split_overlap(spark: SparkSession, root: str) -> DataFrame:
 def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
     """Normalised tensors of every benchmark image under each ID dataset's constants.
 
-    Each ID dataset's own train, val and test images and the test images of
-    its paired OOD datasets are preprocessed with the ID dataset's constants.
+    Each ID dataset's own images and the test images of its paired OOD datasets
+    are prepared with the ID dataset's constants.
     """
-    splits = _t(spark, root, "dataset_splits")
-    decoded = _images(spark, root).where(F.col("status") == "ok")
-    roles = mf.benchmark_roles(_samples(spark, root), _t(spark, root, "ood_benchmarks"))
-    ood = decoded.join(roles.select("id_dataset", "dataset", "sample_id"),
-                       on=["dataset", "sample_id"]).where(F.col("split") == "test")
-    own = (decoded.join(F.broadcast(class_counts(splits).select(F.col("dataset"))),
-                        on="dataset", how="left_semi")
-           .withColumn("id_dataset", F.col("dataset")).where(F.col("split") != "test"))
-    both = ood.unionByName(own)
-    return im.preprocess_images(both, im.image_constants(spark, splits))
+    constants = _t(spark, root, "image_constants")
+    own = constants.select("id_dataset", F.col("id_dataset").alias("dataset"))
+    other = distinct_pairs(_t(spark, root, "ood_benchmarks")).select("id_dataset", F.col("ood_dataset").alias("dataset"))
+    uses = F.broadcast(own.unionByName(other).distinct())
+    images = _images(spark, root).join(uses, on="dataset").where("split = 'test' OR dataset = id_dataset")
+    return im.preprocess_images(images, constants)
+
+
+def extract_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every layer's output for every benchmark image, under the networks of its ID dataset."""
+    return network_features(preprocess_images(spark, root), _t(spark, root, "network_weights"))
+
+
+def image_ood_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """How well classifiers and logit detectors do straight from image files."""
+    return bm.image_ood_benchmark(preprocess_images(spark, root), _t(spark, root, "network_weights"),
+                                  _samples(spark, root), _t(spark, root, "ood_benchmarks"))
+
+
+def layer_pooling_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored layer and pooling best separates OOD samples."""
+    return bm.layer_pooling_benchmark(spark, _t(spark, root, "activations"), _t(spark, root, "ood_benchmarks"))
 
 
 def sample_coverage(spark: SparkSession, root: str) -> DataFrame:

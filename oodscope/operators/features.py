@@ -50,6 +50,11 @@ def pooled(activation: Column, shape: Column) -> Column:
             .otherwise(channel_mean))
 
 
+def first_token(activation: Column, shape: Column) -> Column:
+    """The first token's vector of a [T, D] map; null for other shapes."""
+    return F.when(F.size(shape) == 2, F.slice(activation, 1, F.element_at(shape, 2)).cast("array<double>"))
+
+
 def pool_features(acts: DataFrame) -> DataFrame:
     """(feat_id, model, layer, pooled) for every valid activation row."""
     valid = valid_activations(acts)

@@ -9,13 +9,16 @@ shape), the table every detector reads.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oodscope.functions.kernels import ModelStates
+
 Model = Callable[[np.ndarray], dict]
 _SESSIONS: dict = {}
 
@@ -33,43 +36,86 @@ def onnx_model(path: str, output_names: Sequence[str] | None = None) -> Model:
     return run
 
 
+TENSOR_COLUMNS = ["id_dataset", "dataset", "split", "sample_id", "shape", "tensor"]
 FEATURE_SCHEMA = ("id_dataset string, model string, dataset string, split string, sample_id long, "
                   "layer string, shape array<int>, activation array<float>")
 
 
+def network(layers: Sequence) -> Model:
+    """A model from rows (layer, kind, stride, shape, weights, bias) in order.
+
+    'conv' is a 3 x 3 convolution over zero-padded maps followed by a ReLU,
+    'mean' the mean over a map, and 'linear' a matrix product. Every layer is an output.
+    """
+    steps = [(r["layer"], r["kind"], r["stride"] or 1, np.reshape(r["weights"], r["shape"] or -1),
+              np.asarray(r["bias"])) for r in layers]
+
+    def run(X: np.ndarray) -> dict:
+        outputs = {}
+        for name, kind, stride, W, b in steps:
+            if kind == "conv":
+                padded = np.pad(X, ((0, 0), (0, 0), (1, 1), (1, 1)))
+                windows = sliding_window_view(padded, (3, 3), axis=(2, 3))[:, :, ::stride, ::stride]
+                X = np.maximum(np.tensordot(windows, W, ([1, 4, 5], [1, 2, 3])) + b, 0.0).transpose(0, 3, 1, 2)
+            elif kind == "mean":
+                X = X.mean(axis=(2, 3))
+            elif kind == "linear":
+                X = X @ W.T + b
+            else:
+                raise ValueError(f"layer {name} is of unknown kind {kind}")
+            outputs[name] = X
+        return outputs
+
+    return run
+
+
+def _outputs(samples: pd.DataFrame, model: Model, name: str, layers: Sequence[str] | None,
+             batch_rows: int) -> Iterator[pd.DataFrame]:
+    for start in range(0, len(samples), batch_rows):
+        part = samples.iloc[start:start + batch_rows]
+        for shape, same in part.groupby(part["shape"].map(tuple), sort=False):
+            outputs = model(np.stack([np.asarray(t, dtype=np.float32).reshape(shape) for t in same["tensor"]]))
+            for layer, values in outputs.items():
+                if layers is None or layer in layers:
+                    out = same[["id_dataset", "dataset", "split", "sample_id"]].copy()
+                    out.insert(1, "model", name)
+                    out["layer"], out["shape"] = layer, [list(values.shape[1:])] * len(same)
+                    out["activation"] = list(np.asarray(values, dtype=np.float32).reshape(len(same), -1))
+                    yield out
+
+
 def extract_features(tensors: DataFrame, model: Model, model_name: str,
                      layers: Sequence[str] | None = None, batch_rows: int = 256) -> DataFrame:
-    """Named layer outputs (and logits, as layer 'logits') for every preprocessed sample.
+    """The named layer outputs (all by default) of one model for every preprocessed sample.
 
     `tensors` holds id_dataset, dataset, split, sample_id, shape and tensor.
     """
-    keep = set(layers) if layers else None
+    def run(batches):
+        for pdf in batches:
+            yield from _outputs(pdf, model, model_name, layers, batch_rows)
+
+    return tensors.select(*TENSOR_COLUMNS).mapInPandas(run, FEATURE_SCHEMA)
+
+
+def network_features(tensors: DataFrame, weights: DataFrame, layers: Sequence[str] | None = None,
+                     batch_rows: int = 256) -> DataFrame:
+    """Layer outputs of every sample under each network of its ID dataset.
+
+    `weights` holds one row per layer: id_dataset, model, pos, layer, kind,
+    stride, shape, weights and bias. Samples without a network give no rows.
+    """
+    networks: dict = {}
+    for r in weights.orderBy("id_dataset", "model", "pos").collect():
+        networks.setdefault((r["id_dataset"],), {}).setdefault(r["model"], []).append(r.asDict())
+    states = ModelStates(tensors.sparkSession, networks)
 
     def run(batches):
         for pdf in batches:
-            for start in range(0, len(pdf), batch_rows):
-                part = pdf.iloc[start:start + batch_rows]
-                for shape, grp in part.groupby(part["shape"].map(tuple), sort=False):
-                    X = np.stack([np.asarray(t, dtype=np.float32).reshape(shape) for t in grp["tensor"]])
-                    outs = model(X)
-                    rows = []
-                    for name, arr in outs.items():
-                        if keep is not None and name not in keep and name != "logits":
-                            continue
-                        arr = np.asarray(arr, dtype=np.float32)
-                        o = grp[["id_dataset", "dataset", "split", "sample_id"]].copy()
-                        o["model"] = model_name
-                        o["layer"] = name
-                        o["shape"] = [list(arr.shape[1:])] * len(grp)
-                        o["activation"] = list(arr.reshape(len(grp), -1))
-                        rows.append(o)
-                    if rows:
-                        yield pd.concat(rows, ignore_index=True)[
-                            ["id_dataset", "model", "dataset", "split", "sample_id", "layer", "shape",
-                             "activation"]]
-
-    return tensors.select("id_dataset", "dataset", "split", "sample_id", "shape", "tensor") \
-        .mapInPandas(run, FEATURE_SCHEMA)
+            for id_dataset, part in pdf.groupby("id_dataset", sort=False):
+                for name, rows in (states.get((id_dataset,)) or {}).items():
+                    yield from _outputs(part, network(rows), name, layers, batch_rows)
+
+    return tensors.select(*TENSOR_COLUMNS).mapInPandas(run, FEATURE_SCHEMA)
 
 
 def logits_table(features: DataFrame) -> DataFrame:

@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 
 from oodscope.sources.png import BrokenImage, decode_png
 
-# Per-channel normalisation (mean, std), resize (shorter side) and crop sizes:
-# 32-pixel datasets use CIFAR-10 statistics, 224-pixel ones ImageNet statistics.
-SMALL_IMAGE_CONSTANTS = {"pre_size": 32, "size": 32, "mean": [0.4914, 0.4822, 0.4465],
-                         "std": [0.2470, 0.2435, 0.2616]}
-LARGE_IMAGE_CONSTANTS = {"pre_size": 256, "size": 224, "mean": [0.485, 0.456, 0.406],
-                         "std": [0.229, 0.224, 0.225]}
-
 DECODED = "status string, width int, height int, rgb binary"
 
 
@@ -100,20 +93,17 @@ def cross_split_overlap(samples: DataFrame, blobs: DataFrame) -> DataFrame:
         F.countDistinct("h").alias("n_shared"))
 
 
-def _resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Bilinear resize with half-pixel centres and edge clamping, float64 in and out."""
-    h, w, _ = img.shape
-    ys = np.clip((np.arange(out_h) + 0.5) * h / out_h - 0.5, 0, h - 1)
-    xs = np.clip((np.arange(out_w) + 0.5) * w / out_w - 0.5, 0, w - 1)
-    y0 = np.floor(ys).astype(int)
-    x0 = np.floor(xs).astype(int)
-    y1 = np.minimum(y0 + 1, h - 1)
-    x1 = np.minimum(x0 + 1, w - 1)
-    wy = (ys - y0)[:, None, None]
-    wx = (xs - x0)[None, :, None]
-    top = img[y0][:, x0] * (1 - wx) + img[y0][:, x1] * wx
-    bottom = img[y1][:, x0] * (1 - wx) + img[y1][:, x1] * wx
-    return top * (1 - wy) + bottom * wy
+def _resampling(size: int, new_size: int) -> np.ndarray:
+    """new_size x size weights that resize one side of an image.
+
+    Each new pixel is a mean weighted by distance (a triangle); when an image
+    shrinks the triangle widens, so that every old pixel counts.
+    """
+    scale = size / new_size
+    centres = (np.arange(new_size) + 0.5) * scale
+    distance = np.abs(np.arange(size) + 0.5 - centres[:, None]) / max(scale, 1.0)
+    weights = np.maximum(1.0 - distance, 0.0)
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def preprocess_array(rgb: bytes, width: int, height: int, pre_size: int, size: int,
@@ -127,7 +117,7 @@ def preprocess_array(rgb: bytes, width: int, height: int, pre_size: int, size: i
         new_w, new_h = pre_size, int(pre_size * height / width)
     else:
         new_h, new_w = pre_size, int(pre_size * width / height)
-    img = _resize_bilinear(img, new_h, new_w)
+    img = np.einsum("yh,hwc,xw->yxc", _resampling(height, new_h), img, _resampling(width, new_w), optimize=True)
     img = np.clip(np.round(img), 0, 255)
     top = int(round((new_h - size) / 2.0))
     left = int(round((new_w - size) / 2.0))
@@ -144,44 +134,26 @@ def preprocess_images(images: DataFrame, constants: DataFrame) -> DataFrame:
     """Normalised tensors for decoded images, using their ID dataset's constants.
 
     `images` holds id_dataset plus the decoded columns; `constants` holds
-    (id_dataset, pre_size, size, mean, std), one small row per ID dataset.
+    (id_dataset, pre_size, image_size, mean, std), one small row per ID dataset.
     """
     j = images.where(F.col("status") == "ok").join(F.broadcast(constants), on="id_dataset")
 
     def run(batches):
         for pdf in batches:
             tensors = [preprocess_array(r.rgb, int(r.width), int(r.height), int(r.pre_size),
-                                        int(r.size), r.mean, r.std)
+                                        int(r.image_size), r.mean, r.std)
                        for r in pdf.itertuples(index=False)]
             out = pdf[["id_dataset", "dataset", "split", "sample_id"]].copy()
-            out["shape"] = [[3, int(s), int(s)] for s in pdf["size"].values]
+            out["shape"] = [[3, int(s), int(s)] for s in pdf["image_size"].values]
             out["tensor"] = tensors
             yield out
 
     return j.select("id_dataset", "dataset", "split", "sample_id", "rgb", "width", "height",
-                    "pre_size", "size", "mean", "std").mapInPandas(
+                    "pre_size", "image_size", "mean", "std").mapInPandas(
         run, "id_dataset string, dataset string, split string, sample_id long, "
              "shape array<int>, tensor array<float>")
 
 
-def image_constants(spark, splits: DataFrame) -> DataFrame:
-    """Constants per ID dataset from its image root: small images or large images."""
-    ids = splits.where(F.col("num_classes").isNotNull()).select("dataset", "image_root").distinct()
-    small, large = SMALL_IMAGE_CONSTANTS, LARGE_IMAGE_CONSTANTS
-    is_small = F.col("image_root").contains("small")
-
-    def pick(key):
-        return F.when(is_small, F.lit(small[key])).otherwise(F.lit(large[key]))
-
-    def pick_arr(key):
-        return F.when(is_small, F.array(*[F.lit(float(v)) for v in small[key]])).otherwise(
-            F.array(*[F.lit(float(v)) for v in large[key]]))
-
-    return ids.select(F.col("dataset").alias("id_dataset"), pick("pre_size").alias("pre_size"),
-                      pick("size").alias("size"), pick_arr("mean").alias("mean"),
-                      pick_arr("std").alias("std")).dropDuplicates(["id_dataset"])
-
-
 CROSS_SPLIT_OVERLAP_SQL = """
 WITH cat AS (SELECT DISTINCT ON (dataset, split, pos) * FROM dataset_splits),
 l AS (

@@ -7,8 +7,12 @@ group is read with its own schema and the groups are unioned by name.
 
 from __future__ import annotations
 
-import glob as _glob
+from collections.abc import Iterator
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +22,49 @@ from oodscope.functions.lineage import drop_copies
 def read_results(spark: SparkSession, pattern: str) -> DataFrame:
     """Union by name of every Parquet file matching `pattern`; no match is an error.
 
-    Files are grouped by schema so that each group is read consistently, then
-    combined with missing columns as null.
+    Spark lists and opens the files, so they may lie on any file system that the
+    cluster shares. Files are grouped by schema, each group is read by its own
+    schema, and the groups are combined with missing columns as null.
     """
-    paths = sorted(_glob.glob(pattern))
-    if not paths:
+    def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pq.read_schema(pa.BufferReader(f.as_buffer())).to_string(show_schema_metadata=False)
+                     for f in batch["content"]]
+            yield pa.RecordBatch.from_arrays([batch["path"], pa.array(found, pa.string())], ["path", "schema"])
+
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no result files match {pattern}") from error
+    groups = (files.select("path", "content").mapInArrow(schemas, "path string, schema string")
+              .groupBy("schema").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("schema").collect())
+    if not groups:
         raise FileNotFoundError(f"no result files match {pattern}")
-    import pyarrow.parquet as pq
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(pq.read_schema(p).to_string(show_schema_metadata=False), []).append(p)
-    frames = [_typed(spark.read.parquet(*ps)) for ps in groups.values()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    frames = [_typed(spark.read.parquet(*group.paths)) for group in groups]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+# Method and shaping parameters that runs are stored with.
+PARAMETERS = {
+    "output_activation": "string", "temperature": "bigint", "eps": "double", "gamma": "double", "k": "bigint",
+    "nearest": "bigint", "use_gpu": "boolean", "princ_dims": "double", "pca_origin": "string",
+    "orders": "array<bigint>", "aggregator": "string", "use_react": "boolean", "react_quantile": "double",
+    "use_scale": "boolean", "scale_percentile": "double", "use_ash": "boolean", "ash_percentile": "double",
+}
+
+
+def flat_results(results: DataFrame) -> DataFrame:
+    """Stored results with a column for each parameter and the fitted layers; repeated rows stay."""
+    stored = results.schema["init_params"].dataType.fieldNames()
+    parameters = [(F.col(f"init_params.{name}") if name in stored else F.lit(None)).cast(kind).alias(name)
+                  for name, kind in PARAMETERS.items()]
+    metrics = ["auroc", "tpr5fpr", "fpr95tpr", "ap_score"]
+    return results.select(
+        "uid", "id_dataset", "ood_group", "ood_dataset", "model", "layer_pack", "method", *parameters,
+        F.col("fit_params.feature_layers_id").alias("feature_layers"),
+        *[F.col(f"{m}_val").cast("double").alias(f"{m}_val") for m in metrics], *metrics)
 
 
 def _typed(df: DataFrame) -> DataFrame:

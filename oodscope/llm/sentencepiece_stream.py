@@ -14,31 +14,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oodscope.llm.texts import slabs
+from oodscope.llm.texts import Remembered, slabs
 
 SPACE = "▁"
 _SIGNS = r"!-/:-@\[-`{-~"
 # Distinct words whose ids a Python worker remembers.
 MEMO_WORDS = 250_000
-
-
-class _Known(dict):
-    """Ids of units of text, found when first asked for."""
-
-    def __init__(self, find: Callable[[str], bytes]):
-        self.find = find
-
-    def __missing__(self, unit: str) -> bytes:
-        found = self[unit] = self.find(unit)
-        return found
+# Texts that are encoded before their ids are handed on.
+ROWS_AT_A_TIME = 200
 
 
 class StreamingEncoder:
@@ -53,6 +43,10 @@ class StreamingEncoder:
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
+        # The longest piece that ends in some two characters; no longer one needs a look there.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         self.surface = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for b, i in enumerate(self.bytes):
             self.surface[i] = bytes([b])
@@ -64,27 +58,31 @@ class StreamingEncoder:
         self.units = re.compile(rf"{SPACE}*(?:[{_SIGNS}]*[^{SPACE}\n{_SIGNS}]+|[{_SIGNS}]+)|{SPACE}+|\n")
         joined = {m for piece in self.ids for m in re.findall(rf"([^{SPACE}{_SIGNS}])[{_SIGNS}]", piece)}
         self.joined = re.compile(f"[{re.escape(''.join(sorted(joined)))}]" if joined else r"(?!)")
-        self.known = _Known(self._unit)
+        self.known = Remembered(self._unit)
         self.apart = lru_cache(1 << 17)(lambda left, right: self.merge(left + right) == ([left] if left else []) + [right])
 
     def merge(self, text: str) -> list[str]:
         """The model's own merging, best score first, for texts of a piece or two."""
-        parts = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not pairs:
-                return parts
-            i = min(pairs)[1]
+        parts, score = list(text), lambda pair: self.scores.get(pair, -np.inf)
+        scores = [score(a + b) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i])
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1])
+        return parts
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of a stream of characters, given out as soon as they are final."""
-        ids, longest, apart = self.ids, self.longest, self.apart
+        ids, longest, reach, apart = self.ids, self.longest, self.reach, self.apart
         window, last = "", {0: ""}  # the text since the last final boundary, and the piece that ends at each boundary
         for character in characters:
             window += character
             end = len(window)
-            for start in range(max(0, end - longest), end):
+            for start in range(max(0, end - reach.get(window[-2:], 1)), end):
                 piece = window[start:end]
                 if (piece in ids or end - start == 1) and apart(last[start], piece):
                     last[end] = piece
@@ -135,27 +133,30 @@ def _encoder(path: str) -> StreamingEncoder:
     return StreamingEncoder(path)
 
 
-def with_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """`docs` with `ids`, the SentencePiece ids of the whole `text`; null and empty texts have none."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _encoder(model_file).encode(t or ""))
-    return docs.withColumn("ids", encode("text"))
-
-
-def with_decoded(rows: DataFrame, model_file: str) -> DataFrame:
-    """`rows` with `decoded`, the text of `ids`; null without ids."""
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else _encoder(model_file).decode(x))
-    return rows.withColumn("decoded", decode("ids"))
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, ids, n_ids and the text decoded from the ids, for each row of `docs`."""
+    """doc_id, ids, n_ids and the text decoded from the ids, for each row of `docs`.
+
+    Null and empty texts have no ids and decode to an empty text. One pass does both
+    directions, a few hundred texts at a time, so a worker never holds the ids of more.
+    """
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = with_pieces(docs.select("doc_id", "text"), model_file).drop("text")
-    return with_decoded(encoded, model_file).select("doc_id", "ids", F.size("ids").alias("n_ids"), "decoded")
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model_file)
+        for batch in batches:
+            for k in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                some = batch.slice(k, ROWS_AT_A_TIME)
+                ids = [encoder.encode(text or "") for text in some["text"].to_pylist()]
+                sizes = np.array([len(x) for x in ids], np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()),
+                                                 pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"], lists, pa.array(sizes), pa.array([encoder.decode(x) for x in ids], pa.string())],
+                    ["doc_id", "ids", "n_ids", "decoded"])
+
+    rows = docs.select("doc_id", "text")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_ids int, decoded string"
+    return rows.mapInArrow(there_and_back, schema)
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:

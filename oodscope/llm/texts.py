@@ -1,8 +1,8 @@
-"""Splitting long texts so that a task holds little beside the text itself."""
+"""Splitting long texts so that a task holds little beside the text itself, and remembering what units encode to."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 # Characters that a task splits into words at a time.
 SLAB_CHARS = 1 << 20
@@ -16,3 +16,14 @@ def slabs(text: str, ends: str = " ", size: int = SLAB_CHARS) -> Iterator[str]:
         end = len(text) if end < 0 else end
         yield text[start:end]
         start = end
+
+
+class Remembered(dict):
+    """Encoded ids of units of text, found when first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, unit: str) -> bytes:
+        found = self[unit] = self.find(unit)
+        return found

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from oodscope.config import run_folder
-from oodscope.llm.texts import SLAB_CHARS, slabs
+from oodscope.llm.texts import Remembered, slabs
 
 # The id that ends each document.
 END_ID = 2
@@ -53,38 +53,28 @@ class WordEncoder:
 
     words = re.compile(r"[^ \n]+")
     units = re.compile(r"[^\w \n]*\w+|[^\w \n]+")
-    unclear = re.compile(r"\w[^\x00-\x7f\w]|[_İ]|<\|")
+    unclear = re.compile(r"[^\x00-\x7f\w](?<=\w.)|[_İ]|<\|")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text as little-endian 32-bit integers."""
-        out: list[list[bytes]] = [[] for _ in texts]
-        waiting, size = [], 0
-        for ids, text in zip(out, texts):
-            for part in slabs(text):
-                waiting.append((ids, (self.words if self.unclear.search(part) else self.units).findall(part)))
-                size += len(part)
-                if size > SLAB_CHARS:
-                    self._encode(waiting)
-                    waiting, size = [], 0
-        self._encode(waiting)
-        return [b"".join(ids) for ids in out]
-
-    def _encode(self, waiting: list[tuple[list[bytes], list[str]]]) -> None:
-        if len(self.known) > MEMO_WORDS:
-            self.known.clear()
-        new = {u: u.lower() if u.isascii() else u for _, units in waiting for u in units if u not in self.known}
-        plain = [u for u in {*new.values()} if u not in self.known]
-        found = self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-        self.known.update((u, array("i", e.ids).tobytes()) for u, e in zip(plain, found))
-        self.known.update((u, self.known[p]) for u, p in new.items())
-        for ids, units in waiting:
-            ids += map(self.known.__getitem__, units)
+        self.known = Remembered(self._unit)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text as little-endian 32-bit integers."""
+        out: list[bytes] = []
+        for part in slabs(text):
+            if len(self.known) > MEMO_WORDS:
+                self.known.clear()
+            split = self.words if self.unclear.search(part) else self.units
+            out += map(self.known.__getitem__, split.findall(part))
+        return b"".join(out)
+
+    def _unit(self, unit: str) -> bytes:
+        if unit.isascii() and (lower := unit.lower()) != unit:
+            return self.known[lower]
+        return array("i", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
 
 
 @cache
@@ -105,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 some = batch.slice(k, 500)
-                ids = [x + end for x in encoder.encode([t or "" for t in some["text"].to_pylist()])]
+                ids = [encoder.encode(text or "") + end for text in some["text"].to_pylist()]
                 sizes = np.array([len(x) // 4 for x in ids])
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),

@@ -92,8 +92,12 @@ def decode_png(data: bytes) -> tuple[int, int, bytes]:
     ended = False
     for kind, body in _chunks(bytes(data)):
         if kind == b"IHDR":
+            if len(body) != 13:
+                raise BrokenImage("bad header")
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"PLTE":
+            if len(body) % 3:
+                raise BrokenImage("bad palette")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"IDAT":
             idat.append(body)

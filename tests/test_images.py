@@ -75,3 +75,11 @@ def test_preprocess_constant_image():
     rgb = bytes([255, 0, 128] * 12 * 10)
     t = preprocess_array(rgb, 12, 10, 32, 32, [0.5, 0.5, 0.5], [0.5, 0.5, 0.5]).reshape(3, 32, 32)
     assert np.allclose(t[0], 1.0) and np.allclose(t[1], -1.0)
+
+
+@pytest.mark.parametrize("kind, body", [(b"PLTE", b"\x00" * 4), (b"IHDR", b"\x00" * 5)])
+def test_malformed_palette_or_header_is_broken(kind, body):
+    good = encode_png(np.zeros((2, 2, 3), dtype=np.uint8))
+    chunk = struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    with pytest.raises(BrokenImage):
+        decode_png(good[:33] + chunk + good[33:])

@@ -82,6 +82,22 @@ def test_grid_has_every_method_and_unique_uids(spark, sf01):
     assert g.uid.is_unique
     assert set(g.method) == set(sw.method_grids())
     assert (g[g.layer_pack == "none"].feature_layers.map(len) == 0).all()
+    assert set(g[g.method == "gram"].layer_pack) == {"full", "penultimate"}
+
+
+def test_grid_asks_nothing_of_logits_that_needs_features(spark):
+    benchmarks = spark.createDataFrame([("a", "near", "b")], "id_dataset string, ood_group string, ood_dataset string")
+    models = spark.createDataFrame([("a", "m", "logit")], "id_dataset string, model string, family string")
+    packs = spark.createDataFrame([], "model string, layer_pack string, pos int, layer string")
+    runs = sw.expand_method_grid(spark, benchmarks, models, packs).collect()
+    assert {r.method for r in runs} == {"msp", "mls", "energy", "entropy", "gen"}
+    assert not any("use_" in r.init_params for r in runs)
+
+
+def test_stored_uids_of_digits_stay_text(spark, tmp_path):
+    path = str(tmp_path / "results")
+    sw.write_results(spark.createDataFrame([("0123", 0.5)], "uid string, auroc double"), path)
+    assert [(r.uid, r.auroc) for r in sw.read_results(spark, path).collect()] == [("0123", 0.5)]
 
 
 def test_flatten_params_round_trip(spark, sf01):

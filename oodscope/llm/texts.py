@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 # Characters that a task splits into words at a time.
 SLAB_CHARS = 1 << 20
+_FIRST_SPACE = re.compile(r"(?<! ) ")
 
 
-def slabs(text: str, ends: str = " ", size: int = SLAB_CHARS) -> Iterator[str]:
-    """The text in parts of about `size` characters, cut just before an `ends`, so no word is cut."""
+def slabs(text: str, size: int = SLAB_CHARS) -> Iterator[str]:
+    """The text in parts of about `size` characters, cut just before a run of spaces, so neither a word nor a run is cut."""
     start = 0
     while start < len(text):
-        end = text.find(ends, start + size)
-        end = len(text) if end < 0 else end
+        found = _FIRST_SPACE.search(text, start + size)
+        end = found.start() if found else len(text)
         yield text[start:end]
         start = end
 

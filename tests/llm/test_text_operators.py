@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from oodscope.llm import language_id, main_text, token_files, toxicity, url_filter
 from oodscope.llm.labelled_pages import MARK, labelled_pages
 from oodscope.llm.sentencepiece_stream import StreamingEncoder, encode_and_decode
+from oodscope.llm.texts import SLAB_CHARS
 
 PARTS = ["a", "It", "th", "'s", "'", " ", "  ", "\n", "\t", "é", "É", "Σ", "é", "»", ",", "_", "1", "²", "日", "!", "<|endoftext|>", "İ", "aaaa"]
 
@@ -31,6 +32,15 @@ def test_streaming_pieces_equal_the_library():
         assert ours.decode(ids) == text
 
 
+def test_pieces_of_a_long_text_with_runs_of_spaces():
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "x = 1" + ("ab" + " " * 14) * (SLAB_CHARS // 16 + 100)
+    assert text[SLAB_CHARS - 1:SLAB_CHARS + 1] == "  "
+    ids = StreamingEncoder(path).encode(text)
+    assert ids.tolist() == SentencePieceProcessor(model_file=path).encode(text)
+
+
 def test_pieces_of_null_and_empty_texts(spark):
     rows = encode_and_decode(spark.createDataFrame([(1, None), (2, ""), (None, "a b")], "doc_id long, text string")).collect()
     assert {(r.doc_id, r.n_ids, r.decoded) for r in rows} == {(1, 0, ""), (2, 0, ""), (None, 2, "a b")}

@@ -2,7 +2,7 @@
 
 A compressor that has a sample of a language at hand writes text of that
 language in fewer bytes. Each language gets a Zstandard raw-content dictionary of
-excerpts of its documents; a whole text is compressed with each, and the
+excerpts of its documents; a whole text is compressed with each, piece by piece, and the
 smallest result names the language. If another one is nearly as small, the text
 is in none of them, or in several, and can be rejected.
 """
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 EXCERPTS = 128
 EXCERPT_CHARS = 1000
 LEVEL = 3
+# Bytes compressed at a time. Each piece gains from the dictionary anew, so scores don't fall with a text's length.
+PIECE_BYTES = 4096
 # Texts whose second-best size is less than this share above the best are rejected.
 # Of shorter texts, where one byte is more than that, only those without letters are.
 MIN_MARGIN = 0.002
@@ -66,7 +68,8 @@ def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
     """
     if not dictionaries or not (data := _plain(text or "")):
         return UNKNOWN, 0.0
-    sizes = sorted((len(c.compress(data)), lang) for lang, c in _compressors(dictionaries).items())
+    pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
+    sizes = sorted((sum(len(c.compress(p)) for p in pieces), lang) for lang, c in _compressors(dictionaries).items())
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
 

@@ -79,6 +79,15 @@ def test_language_of_texts_without_letters(spark):
     assert language_id.keep_identified(docs).count() == 2 and language_id.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_language_score_does_not_fall_with_length(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    known = tuple(language_id.learn_dictionaries(docs).items())
+    text = " ".join(r.text for r in docs.where("lang = 'en'").orderBy("doc_id").select("text").collect())
+    (lang, score), parts = language_id.identify(text, known), [text[k:k + 20_000] for k in range(0, len(text), 20_000)]
+    assert len(text) > 1_000_000 and lang == "en"
+    assert abs(score - np.mean([language_id.identify(part, known)[1] for part in parts])) < 0.02
+
+
 def test_toxicity_learns_words_in_all_forms(spark):
     rng = random.Random(2)  # invented words; "zork" stands for an insult
     def text(bad: bool) -> str:

@@ -3,8 +3,9 @@
 A compressor that has a sample of a language at hand writes text of that
 language in fewer bytes. Each language gets a Zstandard raw-content dictionary of
 excerpts of its documents; a whole text is compressed with each, piece by piece, and the
-smallest result names the language. If another one is nearly as small, the text
-is in none of them, or in several, and can be rejected.
+smallest result names the language. If another one is nearly as small, or the
+result without any dictionary, the text is in none of them, or in several, and
+can be rejected.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 # Excerpts for each language and their characters: the dictionaries' bound, whatever the corpus.
 EXCERPTS = 128
 EXCERPT_CHARS = 1000
-LEVEL = 3
+# Matches of five bytes and a lazy search tell languages apart in texts of a few dozen words, where
+# faster searches find next to nothing in the dictionary. The window holds a dictionary and a piece.
+SEARCH = {"window_log": 19, "chain_log": 17, "hash_log": 17, "search_log": 4, "min_match": 5, "target_length": 8,
+          "strategy": zstandard.STRATEGY_LAZY, "write_content_size": 0, "write_dict_id": 0}
 # Bytes compressed at a time. Each piece gains from the dictionary anew, so scores don't fall with a text's length.
 PIECE_BYTES = 4096
-# Texts whose second-best size is less than this share above the best are rejected.
-# Of shorter texts, where one byte is more than that, only those without letters are.
-MIN_MARGIN = 0.002
-SHORT_CHARS = 500
+# Texts with a lower score are rejected. Of held-out documents this keeps 98% in the learned languages,
+# and 1% in a language left out of learning.
+MIN_MARGIN = 0.09
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -54,23 +57,30 @@ def learn_dictionaries(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int
 
 @cache
 def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> dict[str, zstandard.ZstdCompressor]:
+    """A compressor for each language, and one without a dictionary as UNKNOWN."""
+    search = zstandard.ZstdCompressionParameters(**SEARCH)
+
     def compressor(content: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        data.precompute_compress(level=LEVEL)
-        return zstandard.ZstdCompressor(dict_data=data, write_content_size=False, write_dict_id=False)
-    return {lang: compressor(content) for lang, content in dictionaries}
+        data.precompute_compress(compression_params=search)
+        return zstandard.ZstdCompressor(dict_data=data, compression_params=search)
+    return {lang: compressor(content) for lang, content in dictionaries} | \
+           {UNKNOWN: zstandard.ZstdCompressor(compression_params=search)}
 
 
 def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
-    """Language and score of a whole text: how much larger the second-smallest result is, as a share of it.
+    """Language and score of a whole text: how much smaller its result is than the next, as a share of that.
 
-    Texts that are null or have no letter are `und`, with score 0. The first of equally small languages, by name, wins.
+    The next is the smallest of the other languages' results and the one without a dictionary; the score is 0 if
+    that one is smaller. Texts that are null or have no letter are `und`, with score 0. The first of equally
+    small languages, by name, wins.
     """
     if not dictionaries or not (data := _plain(text or "")):
         return UNKNOWN, 0.0
     pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
-    sizes = sorted((sum(len(c.compress(p)) for p in pieces), lang) for lang, c in _compressors(dictionaries).items())
-    return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+    sizes = {lang: sum(len(c.compress(p)) for p in pieces) for lang, c in _compressors(dictionaries).items()}
+    best = min((lang for lang, _ in dictionaries), key=lambda lang: (sizes[lang], lang))
+    return best, max(0.0, 1 - sizes.pop(best) / min(sizes.values()))
 
 
 def with_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
@@ -85,15 +95,14 @@ def with_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
-    """`docs` without texts in no known language: those without letters, and those
-    of at least SHORT_CHARS characters whose best languages are too close.
+    """`docs` without texts that are in no known language, or not clearly in one: those
+    without letters, and those with a score below `min_margin`.
 
     Learns from the rows that have a `lang`.
     """
     names = docs.columns
     judged = with_language(docs.select(F.struct("*").alias("row"), "text"), learn_dictionaries(docs))
-    clear = (F.col("score") >= min_margin) | (F.char_length("text") < SHORT_CHARS)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & clear) \
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_margin)) \
                  .select(*(F.col("row")[c].alias(c) for c in names))
 
 

@@ -79,6 +79,17 @@ def test_language_of_texts_without_letters(spark):
     assert language_id.keep_identified(docs).count() == 2 and language_id.keep_identified(docs.limit(0)).count() == 0
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").withColumn("truth", F.col("lang"))
+    kept = language_id.keep_identified(docs.withColumn("lang", F.expr("nullif(lang, 'en')")))
+    count = lambda table: {(r.unlearned, r.short): r["count"] for r in table.groupBy(
+        (F.col("truth") == "en").alias("unlearned"), (F.char_length("text") < 500).alias("short")).count().collect()}
+    before, after = count(docs), count(kept)
+    assert before[True, True] > 10 and before[True, False] > 100
+    assert after.get((True, True), 0) < 0.2 * before[True, True] and after.get((True, False), 0) < 0.02 * before[True, False]
+    assert after[False, True] > 0.8 * before[False, True] and after[False, False] > 0.97 * before[False, False]
+
+
 def test_language_score_does_not_fall_with_length(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     known = tuple(language_id.learn_dictionaries(docs).items())

@@ -9,7 +9,8 @@ border turns out frequent, nothing was missed. Otherwise a further pass counts
 all phrases that the missed ones could be part of, which closes the gap.
 
 What is proposed reaches the tasks as a filter of fixed size. Where it errs, a
-phrase more is counted, never one less. Frequencies are kept apart by language.
+phrase more is counted, never one less. The border is counted by 64-bit hashes, which take
+little room; should two phrases share one, both are counted again in full. Frequencies are kept apart by language.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import count, repeat
+from itertools import count
 from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -41,10 +41,11 @@ LOWERED = 0.5
 # Bits of the filter of proposed phrases, as a power of two.
 FILTER_BITS = 26
 # Text that a task counts at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # Characters that end a piece, in which phrases lie, become a full stop.
 _PLAIN = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
 _STEP = 0x9E3779B97F4A7C15  # odd, to mix hashes of neighbouring words
+_COUNTED = ["lang", "phrase", "words", "hash", "n"]
 
 
 def _word_hashes(words: Iterable[bytes], langs: Iterable[str]) -> Iterator[int]:
@@ -83,44 +84,50 @@ def _count_chunk(words: list[bytes], langs: list[str], sizes: list[int], known:
                  counted: np.ndarray | None, closing: bool) -> Iterator[pa.RecordBatch]:
     """The chunk's counts of phrases with both parts in `known`; not of those with both in `counted`.
 
-    When `closing`, phrases that no earlier pass counted are taken as known, so that all that could grow from them is counted too.
+    Phrases in `known` are spelled out. The many others, hardly any of them frequent, are told apart by their hashes.
+    When `closing`, all are spelled out: those that turned out frequent since `counted`, and whatever could grow from them.
     """
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     stop = numbers[b"."]
     ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    spelled = list(numbers)
+    spelled, is_word = list(numbers), ids != stop
     vocabulary = pa.array(spelled, pa.binary()).cast(pa.string())
     names = sorted(set(langs))
     spoken = np.repeat([names.index(lang) for lang in langs], sizes)
-
-    def rows(at: np.ndarray, size: int, n: np.ndarray) -> pa.RecordBatch:
-        phrases = pc.binary_join_element_wise(*(vocabulary.take(pa.array(ids[at + k])) for k in range(size)), " ")
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(spoken[at])), phrases,
-                                           pa.array(np.full(len(at), size, np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
-
     # Words, told apart by language: exact numbers to compare them, and hashes to look them up.
     _, first, token, n = np.unique(spoken * len(numbers) + ids, return_index=True, return_inverse=True, return_counts=True)
     word_hash = np.fromiter(_word_hashes(map(spelled.__getitem__, ids[first].tolist()), map(names.__getitem__, spoken[first].tolist())),
                             np.uint64, len(first))[token]
-    is_word = ids != stop
+    number, hashes = token.copy(), word_hash.copy()
+
+    def rows(at: np.ndarray, size: int, n: np.ndarray, done: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases that start at `at`, but for those `done`."""
+        proposed = _has(known, hashes[at])
+        shown = ~done | (proposed & ~_has(counted, hashes[at])) if closing else ~done
+        for some, named in ((shown & (proposed | closing), True), (shown & ~(proposed | closing), False)):
+            start, nothing = at[some], pa.nulls(np.count_nonzero(some), pa.string())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(names, pa.string()).take(pa.array(spoken[start])) if named else nothing,
+                pc.binary_join_element_wise(*(vocabulary.take(pa.array(ids[start + k])) for k in range(size)), " ") if named else nothing,
+                pa.array(np.full(len(start), size, np.int32)), pa.array(hashes[start].view(np.int64)), pa.array(n[some])], _COUNTED)
+
     if counted is None:
-        yield rows(first[is_word[first]], 1, n[is_word[first]])
-        yield pa.RecordBatch.from_pydict({"lang": names, "phrase": [""] * len(names), "words": pa.array([0] * len(names), pa.int32()),
-                                          "n": np.bincount(spoken[is_word], minlength=len(names))})
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([""] * len(names)), pa.array([0] * len(names), pa.int32()),
+                                          pa.array([0] * len(names)), pa.array(np.bincount(spoken[is_word], minlength=len(names)))], _COUNTED)
+    real = is_word[first]
+    yield from rows(first[real], 1, n[real], np.full(np.count_nonzero(real), counted is not None))
     # Marks where a phrase starts that is known, and one that an earlier pass knew.
     marked = _has(known, word_hash) & is_word
     earlier = np.zeros(len(ids), bool) if counted is None else _has(counted, word_hash) & is_word
-    number, hashes = token.copy(), word_hash.copy()
     for size in range(2, MAX_WORDS + 1):
         at = np.flatnonzero(marked[:-1] & marked[1:])
         if not len(at):
             return
         done = earlier[at] & earlier[at + 1]
+        hashes[at] = hashes[at] * np.uint64(_STEP) + word_hash[at + size - 1]
         _, first, number[at], n = np.unique(number[at] << 32 | token[at + size - 1], return_index=True, return_inverse=True,
                                             return_counts=True)
-        fresh = ~done[first]
-        yield rows(at[first[fresh]], size, n[fresh])
-        hashes[at] = hashes[at] * np.uint64(_STEP) + word_hash[at + size - 1]
+        yield from rows(at[first], size, n, done[first])
         marked, earlier = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
         marked[at] = _has(known, hashes[at]) | (closing & ~done)
         if counted is not None:
@@ -128,7 +135,7 @@ def _count_chunk(words: list[bytes], langs: list[str], sizes: list[int], known:
 
 
 def _count(docs: DataFrame, min_count: int, known: np.ndarray, counted: np.ndarray | None, closing: bool = False) -> DataFrame:
-    """(lang, phrase, words, n) of the phrases that `_count_chunk` selects, if they are frequent in `docs`.
+    """(lang, phrase, words, hash, n) of the phrases that `_count_chunk` selects, if they are frequent in `docs`.
 
     Without `counted`, each language also has a row of 0 words, which counts all its words.
     """
@@ -138,22 +145,13 @@ def _count(docs: DataFrame, min_count: int, known: np.ndarray, counted: np.ndarr
         for words, langs, sizes in _chunks(batches):
             yield from _count_chunk(words, langs, sizes, *filters.value, closing)
 
-    return (docs.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words")
+    return (docs.mapInArrow(run, "lang string, phrase string, words int, hash long, n long").groupBy("lang", "phrase", "words", "hash")
             .agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0)).checkpoint())
 
 
 def _as_filter(phrases: DataFrame) -> np.ndarray:
-    """The bits of the phrases that can be part of a longer one. Its size doesn't depend on their number."""
-    @F.pandas_udf("long")
-    def place(langs: pd.Series, texts: pd.Series) -> pd.Series:
-        def of(lang: str, text: str) -> int:
-            h = 0
-            for word in _word_hashes(text.encode().split(b" "), repeat(lang)):
-                h = (h * _STEP + word) % (1 << 64)
-            return h >> (64 - FILTER_BITS)
-        return pd.Series([of(*x) for x in zip(langs, texts)], dtype="int64")
-
-    at = phrases.where(F.col("words").between(1, MAX_WORDS - 1)).select(place("lang", "phrase").alias("at"))
+    """The bits of the phrases' hashes. Its size doesn't depend on their number."""
+    at = phrases.where("words > 0").select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("at"))
     found = (at.groupBy(F.shiftright("at", 6).alias("block"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow())
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -169,13 +167,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, sample: float = SAMPLE) ->
     checkpoint_dir(docs.sparkSession)
     sampled, proposing = docs.sample(sample, seed=0), max(2, ceil(min_count * sample * LOWERED))
     known, counted = np.zeros(1 << (FILTER_BITS - 6), np.uint64), None
-    for _ in range(1, MAX_WORDS):  # each pass over the sample finds phrases of a word more
+    for _ in range(MAX_WORDS):  # each pass over the sample finds phrases of a word more
         known, counted = known | _as_filter(_count(sampled, proposing, known, counted)), known
-    phrases = _count(docs, min_count, known, None)
-    more = known | _as_filter(phrases)
+    counts = _count(docs, min_count, known, None)
+    phrases, more = counts.where("phrase is not null"), known | _as_filter(counts)
     if (more != known).any():
         phrases = phrases.unionByName(_count(docs, min_count, more, known, closing=True))
-    return phrases
+    return phrases.drop("hash")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, sample: float = SAMPLE) -> DataFrame:

@@ -14,11 +14,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 
 from oodscope.llm.texts import Remembered, slabs
@@ -26,11 +27,25 @@ from oodscope.llm.texts import Remembered, slabs
 SPACE = "▁"
 _SIGNS = r"!-/:-@\[-`{-~"
 # Distinct words whose ids a Python worker remembers.
-MEMO_WORDS = 250_000
+MEMO_WORDS = 400_000
+# Pairs of pieces that a worker remembers whether to keep apart.
+MEMO_PAIRS = 400_000
 # Texts that are encoded before their ids are handed on.
 ROWS_AT_A_TIME = 200
 
 
+class Apart(dict):
+    """Which pieces stay apart from one before them, found when first asked for."""
+
+    def __init__(self, encoder: StreamingEncoder, left: str):
+        self.encoder, self.left = encoder, left
+
+    def __missing__(self, right: str) -> bool:
+        self.encoder.checked += 1
+        found = self[right] = self.encoder.merge(self.left + right) == ([self.left] if self.left else []) + [right]
+        return found
+
+
 class StreamingEncoder:
     """Encodes and decodes with a SentencePiece BPE model with byte fallback."""
 
@@ -43,13 +58,16 @@ class StreamingEncoder:
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
-        # The longest piece that ends in some two characters; no longer one needs a look there.
-        self.reach: dict[str, int] = {}
+        self.coded = Remembered(self._bytes)
+        self.coded.update((piece, array("i", [i]).tobytes()) for piece, i in self.ids.items())
+        self.endings = Automaton()  # finds the pieces that end at each character, the longest first
         for piece in self.ids:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
-        self.surface = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+            self.endings.add_word(piece, (piece, len(piece)))
+        self.endings.make_automaton()
+        surface = [b"" if i in special else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for b, i in enumerate(self.bytes):
-            self.surface[i] = bytes([b])
+            surface[i] = bytes([b])
+        self.surface = pa.array(surface, pa.large_binary())
         # Where no piece can span a place, all paths meet: before spaces, around line ends, and
         # before signs, but for the signs that some piece joins to the character before.
         if any(re.search(rf"[^{SPACE}]{SPACE}|\n", piece) for piece in self.ids):
@@ -59,7 +77,8 @@ class StreamingEncoder:
         joined = {m for piece in self.ids for m in re.findall(rf"([^{SPACE}{_SIGNS}])[{_SIGNS}]", piece)}
         self.joined = re.compile(f"[{re.escape(''.join(sorted(joined)))}]" if joined else r"(?!)")
         self.known = Remembered(self._unit)
-        self.apart = lru_cache(1 << 17)(lambda left, right: self.merge(left + right) == ([left] if left else []) + [right])
+        self.after: dict[str, Apart] = Remembered(lambda left: Apart(self, left))
+        self.checked = 0
 
     def merge(self, text: str) -> list[str]:
         """The model's own merging, best score first, for texts of a piece or two."""
@@ -75,31 +94,42 @@ class StreamingEncoder:
                 scores[i] = score(parts[i] + parts[i + 1])
         return parts
 
-    def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        """The pieces of a stream of characters, given out as soon as they are final."""
-        ids, longest, reach, apart = self.ids, self.longest, self.reach, self.apart
-        window, last = "", {0: ""}  # the text since the last final boundary, and the piece that ends at each boundary
-        for character in characters:
-            window += character
-            end = len(window)
-            for start in range(max(0, end - reach.get(window[-2:], 1)), end):
-                piece = window[start:end]
-                if (piece in ids or end - start == 1) and apart(last[start], piece):
-                    last[end] = piece
-                    break
-            if end >= 4 * longest:
-                alive = {*range(end - longest + 1, end + 1)}
+    def pieces(self, text: str) -> Iterator[str]:
+        """The pieces of a text, given out as soon as they are final."""
+        after, endings, stride = self.after, self.endings.iter(""), 4 * self.longest
+        # The last final boundary, the piece that ends at each boundary from there, and what stays apart from it.
+        final, last, apart = 0, [""], [after[""]]
+        for read in range(0, len(text), stride):
+            endings.set(text[read:read + stride])
+            known, skipped = len(last), final - 1
+            for at, (piece, length) in endings:
+                end = at - skipped
+                if known > end:
+                    continue
+                while known < end:  # no piece ends there: the character stands alone
+                    last.append(text[skipped + known])
+                    apart.append(after[last[-1]])
+                    known += 1
+                if length <= end and apart[end - length][piece]:
+                    last.append(piece)
+                    apart.append(after[piece])
+                    known += 1
+            end = min(read + stride, len(text)) - final
+            alone = text[final + len(last) - 1:final + end]
+            last += alone
+            apart += map(after.__getitem__, alone)
+            if final + end < len(text):
+                alive = {*range(end - self.longest + 1, end + 1)}
                 while len(alive) > 1:
                     latest = max(alive)
                     alive.remove(latest)
                     alive.add(latest - len(last[latest]))
-                if final := alive.pop():
-                    yield from self._path(last, final)
-                    window, last = window[final:], {e - final: piece for e, piece in last.items() if e >= final}
-        yield from self._path(last, len(window))
+                end = alive.pop()
+            yield from self._path(last, end)
+            final, last, apart = final + end, last[end:], apart[end:]
 
     @staticmethod
-    def _path(last: dict[int, str], end: int) -> list[str]:
+    def _path(last: list[str], end: int) -> list[str]:
         """The pieces between the last final boundary, 0, and `end`."""
         found = []
         while end:
@@ -108,24 +138,27 @@ class StreamingEncoder:
         return found[::-1]
 
     def _unit(self, unit: str) -> bytes:
-        found: list[int] = []
-        for piece in self.pieces(unit):
-            found += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
-        return array("i", found).tobytes()
+        return b"".join(map(self.coded.__getitem__, self.pieces(unit)))
+
+    def _bytes(self, character: str) -> bytes:
+        return array("i", [self.bytes[b] for b in character.encode("utf-8", "replace")]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         out = []
         for k, part in enumerate(slabs(text)):
-            if len(self.known) > MEMO_WORDS:
-                self.known.clear()
+            self.known.forget(MEMO_WORDS)
+            if self.checked > MEMO_PAIRS:
+                self.after.clear()
+                self.checked = 0
             split = self.words if self.joined.search(part) else self.units
             out += map(self.known.__getitem__, split.findall((SPACE if k == 0 else "") + part.replace(" ", SPACE)))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding puts first."""
-        return b"".join(map(self.surface.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+        written = self.surface.take(pa.array(ids)).buffers()[2]
+        return written.to_pybytes().decode("utf-8", "replace").removeprefix(" ") if written else ""
 
 
 @cache

@@ -24,8 +24,14 @@ class Remembered(dict):
     """Encoded ids of units of text, found when first asked for."""
 
     def __init__(self, find: Callable[[str], bytes]):
-        self.find = find
+        self.find, self.earlier = find, {}
 
     def __missing__(self, unit: str) -> bytes:
-        found = self[unit] = self.find(unit)
+        found = self[unit] = self.earlier.get(unit) or self.find(unit)
         return found
+
+    def forget(self, limit: int) -> None:
+        """Keep to about `limit` units: those not used for the longest time go first."""
+        if len(self) > limit // 2:
+            self.earlier = dict(self)
+            self.clear()

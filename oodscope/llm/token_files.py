@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,9 @@ LAYOUT = {
     "parquet.enable.dictionary#tokens.list.element": "true",
 }
 
+# Byte-level tokenizers write bytes that aren't visible characters as those from 256 on.
+_SHOWN = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512)))
+
 
 class WordEncoder:
     """Encodes texts in units of a word or less, remembering the ids of those seen before.
@@ -65,8 +69,7 @@ class WordEncoder:
         """The ids of a whole text as little-endian 32-bit integers."""
         out: list[bytes] = []
         for part in slabs(text):
-            if len(self.known) > MEMO_WORDS:
-                self.known.clear()
+            self.known.forget(MEMO_WORDS)
             split = self.words if self.unclear.search(part) else self.units
             out += map(self.known.__getitem__, split.findall(part))
         return b"".join(out)
@@ -74,6 +77,9 @@ class WordEncoder:
     def _unit(self, unit: str) -> bytes:
         if unit.isascii() and (lower := unit.lower()) != unit:
             return self.known[lower]
+        if unit.isalpha() and unit == unit.lower() and is_normalized("NFC", unit):
+            # Nothing is left to normalise or to split: the merges alone take a third of the time.
+            return array("i", [token.id for token in self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_SHOWN))]).tobytes()
         return array("i", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
 
 

@@ -128,20 +128,25 @@ class Chain:
         return sum((self.terms[t] for t in held), np.zeros(len(self.models)))
 
 
-def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES, limit: int = FIT_DOCUMENTS) -> Chain:
-    """Fit the chain on `labelled`: text and 0 or 1 in a column for each category.
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES, limit: int = FIT_DOCUMENTS) -> Chain:
+    """Fit the chain on the texts of `docs` (doc_id, text) whose doc_id has 0 or 1 for each category in `labels`.
 
-    Rows with a null text or category are left out, and repeated texts count
-    once. If there are more than `limit`, those with the smallest text hashes are
-    used. Without any, every probability is one half.
+    A doc_id that is labelled repeatedly has the largest value of each category. Null texts and
+    categories are left out. Repeated texts count once, with the labels of their smallest doc_id. If there are more than
+    `limit`, those with the smallest text hashes are used; only their texts are read as
+    texts, all others as hashes. Without any, every probability is one half.
     """
-    checkpoint_dir(labelled.sparkSession)
-    full = labelled.select(F.xxhash64("text").alias("h"), "text", F.array(*(F.col(c).cast("double") for c in categories)).alias("y")) \
-                   .where("text is not null and forall(y, v -> v is not null)")
-    edge = full.select("h").distinct().orderBy("h").limit(limit).agg(F.max("h")).first()[0]
+    checkpoint_dir(docs.sparkSession)
+    h = F.xxhash64("text")
+    labelled = labels.groupBy("doc_id").agg(F.array(*(F.max(c).cast("double") for c in categories)).alias("y"))
+    hashed = docs.where("text is not null").select("doc_id", h.alias("h")).join(labelled.where("forall(y, v -> v is not null)"), "doc_id")
+    picked = (hashed.groupBy("h").agg(F.min(F.struct("doc_id", "y")).alias("first")).orderBy("h").limit(limit)
+              .select("h", "first.doc_id", "first.y").checkpoint())
     terms = F.pandas_udf(lambda texts: texts.map(lambda t: sorted({x for w in words_of(t) for x in terms_of(w)})),
                          ArrayType(StringType()))
-    sample = full.where(F.col("h") <= edge).dropDuplicates(["h"]).select("h", "y", terms("text").alias("terms")).checkpoint()
+    # At most `limit` ids and labels are broadcast.
+    texts = docs.select("doc_id", "text", h.alias("h")).join(F.broadcast(picked), ["doc_id", "h"]).dropDuplicates(["h"])
+    sample = texts.select("h", "y", terms("text").alias("terms")).checkpoint()
     Y = np.array([r.y for r in sample.select("h", "y").orderBy("h").collect()]).reshape(-1, len(categories))
     if not len(Y):
         return Chain({}, [(0.0, np.zeros(k)) for k in range(len(categories))])
@@ -182,22 +187,21 @@ def with_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.withColumn("toxicity", predict("text"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels, of documents that have some."""
-    return docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
-
-
 def keep_clean(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """`docs` without the documents that the chain, fitted on `labels`, finds toxic."""
+    """`docs` without the documents that the chain, fitted on `labels`, finds toxic.
+
+    Rows are judged by their text alone, null texts as empty ones, and repeated rows alike. All columns
+    stay as they are, whatever their names. An empty table gives an empty result.
+    """
     names = docs.columns
-    judged = with_toxicity(docs.select(F.struct("*").alias("row"), "text"), fit_chain(labelled_documents(docs, labels)))
+    judged = with_toxicity(docs.select(F.struct("*").alias("row"), "text"), fit_chain(docs, labels))
     return judged.where(F.element_at("toxicity", -1) < threshold).select(*(F.col("row")[c].alias(c) for c in names))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is of good quality and toxic, and whether it is taken as toxic."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    chain = fit_chain(labelled_documents(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    chain = fit_chain(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return (with_toxicity(docs.select("doc_id", "text"), chain)
             .select("doc_id", F.col("toxicity")[0].alias("quality"), F.col("toxicity")[1].alias("toxicity"),
                     (F.col("toxicity")[1] >= THRESHOLD).alias("toxic")))

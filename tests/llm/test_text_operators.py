@@ -105,14 +105,25 @@ def test_toxicity_learns_words_in_all_forms(spark):
         return " ".join([f"w{'abcdefghij'[rng.randrange(10)]}" for _ in range(30)] + [f"zork{rng.choice('abcdefgh')}"] * bad)
     rows = [(i, text(i % 4 == 0), i % 3 % 2, int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
-    chain = toxicity.fit_chain(table)
+    labels = table.drop("text")
+    chain = toxicity.fit_chain(table.select("doc_id", "text", F.lit("clash").alias("toxic")), labels)
     unseen = spark.createDataFrame([("wa wb zorkz",), ("wa wb wc",), (None,)], "text string")
     assert [r.toxicity[1] > 0.5 for r in toxicity.with_toxicity(unseen, chain).collect()] == [True, False, False]
-    assert toxicity.keep_clean(table.select("doc_id", "text"), table.drop("text")).count() == 300
-    nothing = toxicity.fit_chain(table.limit(0))
+    clashing = table.select("doc_id", "text", F.lit(1).alias("toxicity"), F.lit(2).alias("row"))
+    kept = toxicity.keep_clean(clashing, labels)
+    assert kept.columns == clashing.columns and kept.count() == 300
+    nothing = toxicity.fit_chain(table, labels.limit(0))
     assert toxicity.with_toxicity(unseen, nothing).first().toxicity == [0.5, 0.5]
 
 
+def test_repeated_labels_and_texts_count_once(spark):
+    docs = spark.createDataFrame([(1, "zork"), (1, "zork"), (2, "zork"), (3, None), (4, "fine")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 0), (1, 0, 1), (2, 1, 0), (3, 1, 1), (4, None, 0), (9, 1, 1)], "doc_id long, quality int, toxic int")
+    # One text is left, of good quality never and toxic at least once.
+    first, second = toxicity.with_toxicity(docs.limit(1), toxicity.fit_chain(docs, labels)).first().toxicity
+    assert first < 0.5 < second
+
+
 def test_main_text_on_unseen_labelled_pages():
     model, wrong, total = main_text.default_model(), 0, 0
     for page in labelled_pages(100, seed=77):

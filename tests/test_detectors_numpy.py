@@ -76,33 +76,31 @@ def test_she(spark, root):
     _close(got, ref.she(root), 1e-6)
 
 
-def test_approx_dknn_bounds(spark, root):
-    exact = ref.dknn(root, ks=(10,))
+def test_approx_dknn_is_within_its_bound_for_every_model(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    exact = {r.feat_id: r for r in jobs.dknn_scores(spark, root).where("k = 10").collect()}
     rows = jobs.approx_dknn_scores(spark, root).collect()
-    got = {r["feat_id"]: r["score"] for r in rows}
-    assert len(rows) == len(got)
-    assert set(got) == {f for f, _ in exact}
-    close = 0
-    for (fid, _), v in exact.items():
-        if v is None:
-            assert got[fid] is None
-            continue
-        assert got[fid] >= v - 1e-9
-        close += got[fid] <= 1.05 * v
-    n = sum(v is not None for v in exact.values())
-    assert close >= 0.99 * n
+    assert len(rows) == len(exact) and {r.feat_id for r in rows} == set(exact)
+    for r in rows:
+        want = exact[r.feat_id].score
+        assert r.score is None if want is None else want - 1e-9 <= r.score <= 1.05 * want + 1e-9, (r.id_dataset, r.model)
 
 
-def test_approx_dknn_with_few_lists(spark, root):
+@pytest.mark.parametrize("max_lists", [0, 16, 1000])
+def test_list_search_keeps_its_bound_on_clusters_and_odd_vectors(spark, max_lists):
     from oodscope.operators import neighbors as nb
-    acts = spark.read.parquet(os.path.join(root, "activations.parquet"))
-    packs = spark.read.parquet(os.path.join(root, "layer_packs.parquet"))
-    got = {r["feat_id"]: r["score"] for r in nb.approx_dknn_scores(spark, acts, packs, 10, 4, 1).collect()}
-    exact = ref.dknn(root, ks=(10,))
-    for (fid, _), v in exact.items():
-        assert (got[fid] is None) == (v is None)
-        if v is not None:
-            assert got[fid] >= v - 1e-9
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(12, 6)) * 4
+    bank = np.concatenate([centres[rng.integers(0, 12, 1500)] + rng.normal(size=(1500, 6)) * 0.2, np.zeros((30, 6))])
+    asked = np.concatenate([centres[rng.integers(0, 12, 60)] + rng.normal(size=(60, 6)) * 0.3, rng.normal(size=(20, 6)) * 9, np.zeros((1, 6))])
+    table = lambda name, vectors: spark.createDataFrame([("m", i, v.tolist()) for i, v in enumerate(vectors)] + [("few", 9999, [1.0] * 6)],
+                                                        f"key string, {name} long, vec array<double>")
+    found = nb.approx_knn_distances(spark, table("feat_id", asked), table("bank_id", bank), ["key"], 5, max_lists=max_lists)
+    got = {r.feat_id: r.dists for r in found.collect()}
+    assert got.pop(9999) == [0.0] and len(got) == len(asked)
+    for i, v in enumerate(asked):
+        want = np.sort(np.linalg.norm(bank - v, axis=1))[4]
+        assert want - 1e-9 <= got[i][4] <= 1.05 * want + 1e-9 and len(got[i]) == 5
 
 
 @pytest.mark.parametrize("relative", [False, True])

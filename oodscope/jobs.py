@@ -33,6 +33,7 @@ from oodscope.sources.results import pack_scores
 from oodscope.sources.tables import read_table
 from oodscope.streaming.msp_alerts import streaming_msp_alerts as msp_alerts_job
 from oodscope.streaming.run_metrics import streaming_run_metrics as run_metrics_job
+from oodscope.streaming.saved_scoring import score_with_saved_detectors as saved_scoring_job
 from oodscope.streaming.score_ingest import streaming_score_ingest as score_ingest_job
 
 
@@ -469,6 +470,11 @@ def streaming_msp_alerts(spark: SparkSession, root: str) -> DataFrame:
     return msp_alerts_job(spark, root)
 
 
+def score_with_saved_detectors(spark: SparkSession, root: str) -> DataFrame:
+    """Scores and alarms of arriving samples, from detectors that were fitted and saved before."""
+    return saved_scoring_job(spark, root)
+
+
 # Images.
 
 def _images(spark, root, fail_fast=False):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ from oodscope.operators.catalog import distinct_pairs
 from oodscope.operators.metrics import auroc_only, dedup_scores, role_rows, usable
 
 
+def false_alarm_thresholds(scores: DataFrame, keys: Sequence[str], percent: int = 5) -> DataFrame:
+    """(keys, threshold): the smallest usable `score` of each key that at most `percent` of them exceed."""
+    keys = list(keys)
+    counts = scores.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("c"))
+    above = running_sums(counts, keys, [F.col("score").desc()], ["c"], ["at_least"], with_totals=True)
+    return (above.where((F.col("at_least") - F.col("c")) * 100 <= F.col("at_least_total") * percent)
+            .groupBy(*keys).agg(F.min("score").alias("threshold")))
+
+
 def alarm_threshold_report(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame,
                            percent: int = 5) -> DataFrame:
     """Alarm rate of every run on every test dataset, at its threshold for `percent` false alarms.
@@ -22,11 +33,7 @@ def alarm_threshold_report(run_scores: DataFrame, sweep_runs: DataFrame, benchma
     runs = drop_copies(sweep_runs.select("uid", "id_dataset"), "uid")
     scores = materialize(dedup_scores(run_scores).where(usable(F.col("score"))).join(runs, on="uid")
                          .select("uid", "id_dataset", "dataset", "split", "score"))
-    counts = (scores.where("split = 'val' AND dataset = id_dataset").groupBy("uid", "score")
-              .agg(F.count(F.lit(1)).alias("c")))
-    above = running_sums(counts, ["uid"], [F.col("score").desc()], ["c"], ["at_least"], with_totals=True)
-    thresholds = (above.where((F.col("at_least") - F.col("c")) * 100 <= F.col("at_least_total") * percent)
-                  .groupBy("uid").agg(F.min("score").alias("threshold")))
+    thresholds = false_alarm_thresholds(scores.where("split = 'val' AND dataset = id_dataset"), ["uid"], percent)
     roles = distinct_pairs(benchmarks).groupBy("id_dataset", F.col("ood_dataset").alias("dataset")).agg(
         F.max("ood_group").alias("ood_group"))  # near before far
     out = (scores.where("split = 'test'").join(thresholds, on="uid", how="left")

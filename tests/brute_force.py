@@ -187,8 +187,8 @@ def vim(root: str, levels=(0.9, 0.95, 0.99)) -> dict:
         Q = mat(scored)
         for r in levels:
             cs = np.cumsum(w)
-            D = min(len(w) - 1, int(np.nonzero(cs >= r * w.sum())[0][0]) + 1)
-            P = V[:, :D]
+            rank = int((w > 1e-10 * w[0]).sum())
+            P = V[:, :min(rank - 1, int(np.nonzero(cs >= r * w.sum())[0][0]) + 1)]
 
             def res(X):
                 C = X - o
@@ -197,10 +197,7 @@ def vim(root: str, levels=(0.9, 0.95, 0.99)) -> dict:
             fit_res = res(F).sum()
             alpha = (F @ W.T + b).max(1).sum() / fit_res
             s = alpha * res(Q) + energy(Q @ W.T + b)
-            # When the fit rows lie inside the subspace, alpha is a ratio of rounding noise.
-            conditioned = fit_res > 1e-8 * np.linalg.norm(F - o, axis=1).sum()
-            out.update({(fid, r): (v if conditioned else "skip")
-                        for fid, v in zip(scored.feat_id.values, s)})
+            out.update({(fid, r): v for fid, v in zip(scored.feat_id.values, s)})
     return out
 
 

@@ -67,8 +67,7 @@ def test_vim(spark, root):
     got = {(r["feat_id"], r["princ_dims"]): r["score"] for r in jobs.vim_scores(spark, root).collect()}
     want = ref.vim(root)
     assert set(got) == set(want)
-    _close({k: got[k] for k, v in want.items() if v != "skip"},
-           {k: v for k, v in want.items() if v != "skip"}, 1e-5)
+    _close(got, want, 1e-5)
 
 
 def test_she(spark, root):

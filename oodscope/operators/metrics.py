@@ -37,6 +37,29 @@ def threshold_table(labeled: DataFrame, keys: Sequence[str]) -> DataFrame:
     return t.withColumnRenamed("tp_total", "P").withColumnRenamed("fp_total", "N")
 
 
+def paired_threshold_table(scores: DataFrame, keys: Sequence[str], benchmarks: DataFrame) -> DataFrame:
+    """`threshold_table` by `keys` and ood_dataset, for every OOD dataset paired with the scores' id_dataset.
+
+    `scores` holds `keys`, id_dataset, dataset, a usable `score` and `is_id`, true for ID rows. All
+    OOD datasets share one table with a count for each, so that an ID score is moved once, not once for each of them.
+    """
+    place = Window.partitionBy("id_dataset").orderBy("ood_dataset")
+    pairs = benchmarks.select("id_dataset", "ood_dataset").distinct().withColumn("slot", F.row_number().over(place) - 1)
+    slots = range((pairs.agg(F.max("slot")).first()[0] or 0) + 1)  # as many as an ID dataset has OOD datasets
+    groups = list(dict.fromkeys([*keys, "id_dataset"]))
+    tagged = scores.join(F.broadcast(pairs.withColumnRenamed("ood_dataset", "dataset")), on=["id_dataset", "dataset"], how="left")
+    dist = tagged.where("is_id OR slot IS NOT NULL").groupBy(*groups, "score").agg(
+        F.count_if("is_id").alias("neg"), *[F.count_if(F.col("slot") == i).alias(f"pos{i}") for i in slots])
+    t = running_sums(dist, groups, [F.col("score").desc()], ["neg", *[f"pos{i}" for i in slots]],
+                     ["fp", *[f"tp{i}" for i in slots]], with_totals=True)
+    each = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(f"pos{i}").alias("pos"), F.col(f"tp{i}").alias("tp"),
+                              F.col(f"tp{i}_total").alias("P")) for i in slots])
+    return (t.select(*groups, "score", "neg", "fp", F.col("fp_total").alias("N"),
+                     F.inline(F.filter(each, lambda x: (x["pos"] > 0) | (F.col("neg") > 0))))
+            .join(F.broadcast(pairs), on=["id_dataset", "slot"])
+            .select(*keys, "ood_dataset", "score", "pos", "neg", "tp", "fp", "P", "N"))
+
+
 def metrics_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """AUROC, TPR at 5% FPR, FPR at 95% TPR and average precision per group.
 
@@ -100,33 +123,38 @@ def expected_pairs(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: Dat
     return scored.join(F.broadcast(distinct_pairs(benchmarks)), on="id_dataset")
 
 
+def registered_scores(run_scores: DataFrame, sweep_runs: DataFrame) -> DataFrame:
+    """(uid, id_dataset, dataset, score, is_id) of every registered run's scores; is_id marks ID 'test' rows."""
+    runs = drop_copies(sweep_runs.select("uid", "id_dataset"), "uid")
+    return dedup_scores(run_scores).join(runs, on="uid").select(
+        "uid", "id_dataset", "dataset", "score", ((F.col("split") == "test") & (F.col("dataset") == F.col("id_dataset"))).alias("is_id"))
+
+
 def evaluate_scores(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """AUROC, TPR at 5% FPR, FPR at 95% TPR and AP per (uid, ood_dataset).
 
     Null and NaN scores are excluded and counted in n_null.
     """
     keys = ["uid", "ood_dataset"]
-    rows = materialize(role_rows(run_scores, sweep_runs, benchmarks))
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.when(usable(F.col("score")) & (F.col("is_ood") == 0), 1)).alias("n_id"),
-        F.count(F.when(usable(F.col("score")) & (F.col("is_ood") == 1), 1)).alias("n_ood"),
-        F.count(F.when(~usable(F.col("score")), 1)).alias("n_null"))
-    metrics = metrics_from_table(threshold_table(rows.where(usable(F.col("score"))), keys), keys)
-    base = expected_pairs(run_scores, sweep_runs, benchmarks)
-    out = (base.join(counts, on=keys, how="left").join(metrics.drop("P", "N"), on=keys, how="left"))
+    rows = materialize(registered_scores(run_scores, sweep_runs))
+    good = usable(F.col("score"))
+    counts = materialize(rows.groupBy("uid", "id_dataset", "dataset").agg(
+        F.count_if(good).alias("n_ood"), F.count_if(~good).alias("null_ood"),
+        F.count_if(good & F.col("is_id")).alias("n_id"), F.count_if(~good & F.col("is_id")).alias("null_id")))
+    runs = counts.groupBy("uid", "id_dataset").agg(F.sum("n_id").alias("n_id"), F.sum("null_id").alias("null_id"))
+    ood = counts.select("uid", F.col("dataset").alias("ood_dataset"), "n_ood", "null_ood")
+    metrics = metrics_from_table(paired_threshold_table(rows.where(good), ["uid"], benchmarks), keys)
+    out = (runs.join(F.broadcast(distinct_pairs(benchmarks)), on="id_dataset").join(ood, on=keys, how="left")
+           .join(metrics.drop("P", "N"), on=keys, how="left"))
     return out.select(
-        "uid", "id_dataset", "ood_group", "ood_dataset",
-        F.coalesce("n_id", F.lit(0)).cast("long").alias("n_id"),
-        F.coalesce("n_ood", F.lit(0)).cast("long").alias("n_ood"),
-        F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"),
+        "uid", "id_dataset", "ood_group", "ood_dataset", "n_id", F.coalesce("n_ood", F.lit(0)).alias("n_ood"),
+        (F.col("null_id") + F.coalesce("null_ood", F.lit(0))).alias("n_null"),
         "auroc", "tpr5fpr", "fpr95tpr", "ap_score")
 
 
 def roc_curve(run_scores: DataFrame, sweep_runs: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """One ROC operating point per (uid, ood_dataset, distinct score threshold)."""
-    keys = ["uid", "ood_dataset"]
-    rows = role_rows(run_scores, sweep_runs, benchmarks).where(usable(F.col("score")))
-    t = threshold_table(rows, keys)
+    t = paired_threshold_table(registered_scores(run_scores, sweep_runs).where(usable(F.col("score"))), ["uid"], benchmarks)
     ok = (F.col("P") > 0) & (F.col("N") > 0)
     return t.select(
         "uid", "ood_dataset", F.col("score").alias("threshold"),

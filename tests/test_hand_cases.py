@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from oodscope.operators import leaderboard as lb
 from oodscope.operators import logit_detectors as ld
 from oodscope.operators.metrics import metrics_from_table, threshold_table
 from oodscope.operators.neighbors import knn_distances, l2_normalized
+from oodscope.operators import shaping
 from oodscope.operators.shaping import ash_rows, exact_quantiles
 
 
@@ -85,6 +87,21 @@ def test_react_threshold_interpolates(spark):
     assert r["threshold"] == pytest.approx(6.8)
 
 
+def test_quantiles_of_large_groups_move_few_entries(spark):
+    rng = np.random.default_rng(0)
+    values = np.concatenate([rng.gamma(2.0, size=60_000), np.zeros(20_000), np.full(20_000, 5.0)])
+    df = spark.createDataFrame(pd.DataFrame({"k": "a", "v": values})).repartition(4)
+    levels = [0.0, 0.1, 0.5, 0.85, 0.99, 1.0]
+    got = {r["quantile"]: r["threshold"] for r in exact_quantiles(df, ["k"], levels).collect()}
+    assert got == pytest.approx({q: np.quantile(values, q) for q in levels})
+    moved = []
+    with pytest.MonkeyPatch.context() as patch:
+        original = shaping.running_sums
+        patch.setattr(shaping, "running_sums", lambda counts, *rest: moved.append(counts.count()) or original(counts, *rest))
+        exact_quantiles(df, ["k"], levels)
+    assert moved[0] < 0.03 * len(values)
+
+
 def test_ash_and_scale_factor():
     X = np.array([[1.0, 2.0, 3.0, 4.0]])
     scaled = ash_rows(X, 0.5, prune=False)

@@ -153,3 +153,28 @@ def test_stored_sweep_leaves_nothing_to_resume(spark, sf01):
     assert after <= before and not (after & complete)
     again = run_and_store(spark, r("sweep_runs"), store, *args).toPandas()
     assert not (set(again.uid) & complete)
+
+
+def test_fits_do_not_grow_with_parameter_values(spark, sf01, monkeypatch):
+    from collections import Counter
+
+    from oodscope.operators import gaussian, neighbors
+    from oodscope.plans import detector_sweep as ds
+    fits = Counter()
+    for module, name in ((gaussian, "class_gaussian"), (gaussian, "global_gaussian"), (gaussian, "group_means"), (neighbors, "knn_distances")):
+        def counted(*args, _own=getattr(module, name), _name=name, **rest):
+            fits[_name] += 1
+            return _own(*args, **rest)
+        monkeypatch.setattr(module, name, counted)
+
+    def fit_counts(few: bool) -> dict:
+        fits.clear()
+        eps, ks, levels = ([0.0], [1], [0.9]) if few else ([0.0, 0.001, 0.002], [1, 10, 50], [0.9, 0.95, 0.99])
+        variants = [f"{m}{pack}|eps={e}" for m in ("mahalanobis", "rmds", "she") for pack in ("", "|partial") for e in eps]
+        variants += [f"dknn|{pack}|k={k}" for pack in ("full", "partial") for k in ks] + [f"vim{pack}|r={r}" for pack in ("", "|partial") for r in levels]
+        scores = ds._feature_variant_scores(spark, *(spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in
+                                                     ("activations", "layer_packs", "classifier_heads", "dataset_splits")), variants)
+        assert scores.columns == [*ds.SCORE_COLS, "variant", "score"]
+        return dict(fits)
+
+    assert fit_counts(few=True) == fit_counts(few=False)

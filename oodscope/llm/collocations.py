@@ -9,8 +9,8 @@ border turns out frequent, nothing was missed. Otherwise a further pass counts
 all phrases that the missed ones could be part of, which closes the gap.
 
 What is proposed reaches the tasks as a filter of fixed size. Where it errs, a
-phrase more is counted, never one less. The border is counted by 64-bit hashes, which take
-little room; should two phrases share one, both are counted again in full. Frequencies are kept apart by language.
+phrase more is counted, never one less. The border is counted by 40-bit hashes, which take
+little room; where phrases that share one look frequent together, they are counted again in full. Frequencies are kept apart by language.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ CHUNK_BYTES = 2 << 20
 # Characters that end a piece, in which phrases lie, become a full stop.
 _PLAIN = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"." * 9 + b" ")
 _STEP = 0x9E3779B97F4A7C15  # odd, to mix hashes of neighbouring words
+# Bits of a hash that counts carry. Fewer take less room to shuffle, and more phrases to count again.
+_KEPT = np.uint64((1 << 64) - (1 << 24))
 _COUNTED = ["lang", "phrase", "words", "hash", "n"]
 
 
@@ -109,7 +111,7 @@ def _count_chunk(words: list[bytes], langs: list[str], sizes: list[int], known:
             yield pa.RecordBatch.from_arrays([
                 pa.array(names, pa.string()).take(pa.array(spoken[start])) if named else nothing,
                 pc.binary_join_element_wise(*(vocabulary.take(pa.array(ids[start + k])) for k in range(size)), " ") if named else nothing,
-                pa.array(np.full(len(start), size, np.int32)), pa.array(hashes[start].view(np.int64)), pa.array(n[some])], _COUNTED)
+                pa.array(np.full(len(start), size, np.int32)), pa.array((hashes[start] & _KEPT).view(np.int64)), pa.array(n[some])], _COUNTED)
 
     if counted is None:
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([""] * len(names)), pa.array([0] * len(names), pa.int32()),

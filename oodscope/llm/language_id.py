@@ -43,9 +43,11 @@ def learn_dictionaries(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int
     """One dictionary for each `lang` of `labelled` (text, lang); rows with nulls are left out.
 
     Texts are dealt into `excerpts` bins by their hash and the smallest hash of
-    each bin gives an excerpt, so the choice doesn't depend on order or copies.
+    each bin gives an excerpt, so the choice doesn't depend on order or copies. An
+    excerpt starts anywhere in its text, again by hash.
     """
-    rows = labelled.select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, chars).alias("excerpt")) \
+    start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.char_length("text") - chars + 1, F.lit(1))) + 1
+    rows = labelled.select("lang", F.xxhash64("text").alias("h"), F.substring("text", start.cast("int"), chars).alias("excerpt")) \
                    .where("lang is not null and text is not null")
     picked = [r.h for r in rows.groupBy("lang", F.pmod("h", F.lit(excerpts))).agg(F.min("h").alias("h")).collect()]
     found: dict[str, dict[int, str]] = {}
@@ -75,8 +77,9 @@ def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
     that one is smaller. Texts that are null or have no letter are `und`, with score 0. The first of equally
     small languages, by name, wins.
     """
-    if not dictionaries or not (data := _plain(text or "")):
+    if not dictionaries or not any(map(str.isalpha, text or "")):
         return UNKNOWN, 0.0
+    data = _plain(text)
     pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
     sizes = {lang: sum(len(c.compress(p)) for p in pieces) for lang, c in _compressors(dictionaries).items()}
     best = min((lang for lang, _ in dictionaries), key=lambda lang: (sizes[lang], lang))
@@ -84,14 +87,19 @@ def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...]) -> t
 
 
 def with_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
-    """`docs` with `lang_pred` and `score` (0 to 1), from `text` alone."""
+    """`docs` with `lang_pred` and `score` (0 to 1), from `text` alone.
+
+    Columns of these names are replaced; all others stay as they are. Repeated
+    rows are judged one by one, and an empty table stays empty.
+    """
     known = docs.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([identify(t, known.value) for t in texts], columns=["lang", "score"])
-    return docs.withColumn("_p", predict("text")).withColumn("lang_pred", F.col("_p.lang")) \
-               .withColumn("score", F.col("_p.score")).drop("_p")
+    judged = docs.select(F.struct("*").alias("row"), predict("text").alias("found"))
+    return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("lang_pred", "score")),
+                         F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def keep_identified(docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:

@@ -25,7 +25,12 @@ TRAINING_PAGES = 600
 STEPS = 120
 PENALTY = 0.01
 
-_TAG = re.compile(r"""(?s)<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""")
+# An attribute's value is quoted only if its quotes close before a space or the tag's end; else it runs to the next space or `>`.
+_TAG = re.compile(r"""(?xs)
+    <!--(?: -?> | .*?(?:--!?>|\Z) )                                    # a comment
+    | <(?: [!?] | /(?![a-zA-Z]) )[^>]*(?:>|\Z)                         # a declaration, or what is read as a comment
+    | <(/?)([a-zA-Z][^\s/>]*)                                          # a tag with its attributes
+      ((?> [^=>]++ | =\s*+(?: "[^"]*"(?=[\s/>]|\Z) | '[^']*'(?=[\s/>]|\Z) | [^\s>]*+ ) )*+)(?:>|\Z)""")
 _NAMES = re.compile(r"""(?s)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -63,7 +68,9 @@ class _Open:
 
 @dataclass
 class _Reader:
+    """The open tags, the places of each kind among them, and the text read so far."""
     stack: list[_Open] = field(default_factory=lambda: [_Open("", frozenset(), "")])
+    places: dict[str, list[int]] = field(default_factory=dict)
     blocks: list[Block] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
     linked: int = 0
@@ -76,15 +83,15 @@ class _Reader:
 
     def close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str] = frozenset()) -> None:
         """Close the innermost open one of `tags`, with all in it, unless one of `within` comes first."""
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag in tags:
-                del self.stack[i:]
-                return
-            if self.stack[i].tag in within:
-                return
+        start, end = (max((self.places[t][-1] for t in names if self.places.get(t)), default=0) for names in (tags, within))
+        if start and start >= end:
+            for x in self.stack[start:]:
+                self.places[x.tag].pop()
+            del self.stack[start:]
 
     def open(self, tag: str, attributes: str) -> None:
         top = self.stack[-1]
+        self.places.setdefault(tag, []).append(len(self.stack))
         if tag in _INLINE:
             self.stack.append(_Open(tag, top.around, top.parent, top.hidden))
             return
@@ -213,7 +220,11 @@ def main_text(html: str | None, model: ChainModel) -> str:
 
 
 def with_main_text(pages: DataFrame, model: ChainModel | None = None) -> DataFrame:
-    """`pages` with `text`, the main text of `html`; null and empty pages have an empty one."""
+    """`pages` with `text`, the main text of `html`; null and empty pages have an empty one.
+
+    A column `text` is replaced; all others stay as they are. Repeated rows are
+    read one by one, and an empty table stays empty.
+    """
     known = pages.sparkSession.sparkContext.broadcast(model or default_model())
 
     @F.pandas_udf("string")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import collections
+import functools
 import random
+import re
+import struct
 
 import numpy as np
 import pytest
@@ -81,6 +85,50 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert near["edited"] > 0.7 > near["swapped"] > near["repeated"]
 
 
+def slow_signature(text: str | None, k: int = 5, size: int = 2, part_bits: int = 6) -> list[int]:
+    """Every k-mer numbered by occurrence, the smallest of each part back in text order, hashed as a tuple."""
+    signed = lambda x: x - (x >> 63 << 64)
+    chain = lambda values: functools.reduce(lambda seed, v: xxhash.xxh64_intdigest(struct.pack("<q", v), seed), values, 42)
+    words = [signed(xxhash.xxh64_intdigest(w.encode(), 42)) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    seen, numbered = collections.Counter(), []
+    for at in range(max(len(words) - k + 1, min(len(words), 1))):
+        kmer = signed(chain(words[at:at + k])) >> 24
+        h = signed(xxhash.xxh64_intdigest(struct.pack("<i", seen[kmer] - 1), chain([kmer]))) >> 24 if seen[kmer] else kmer
+        seen[kmer] += 1
+        numbered.append((h, at))
+    parts = collections.defaultdict(list)
+    for h, at in sorted(numbered):
+        part = (h % (1 << 40)) >> (40 - part_bits)
+        if len(parts[part]) < size:
+            parts[part].append((at, h))
+    return sorted(part << 16 | chain([h for _, h in sorted(chosen)]) & 65535 for part, chosen in parts.items())
+
+
+def test_fingerprints_match_brute_force(spark):
+    rng = random.Random(8)
+    texts = [None, "", " \n", "a", "a b c", "a " * 50, *(" ".join(rng.choices("abc", k=rng.randint(1, 90))) for _ in range(60)),
+             *(" ".join(f"é{rng.randrange(500)}" for _ in range(400)) for _ in range(20))]
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "k int, text string, part string")
+    found = {r.k: sorted(r.signature) for r in order_minhash.with_fingerprint(rows).collect()}
+    assert found == {i: slow_signature(t) for i, t in enumerate(texts)}
+    assert order_minhash.with_fingerprint(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [{"a": 100, "b": 100, "c": 100}, {"a": 5, "b": 1000, "c": 30, "d": 700, None: 90}, {"a": 0, "b": 7}, {None: 3}])
+def test_targets_match_resharing_the_excess(spark, sizes):
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, target, open_sources = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}, {}, set(names)
+    while open_sources:
+        left = 1.5 * sum(sizes.values()) - sum(target.values())
+        shares = {s: left * weight[s] / sum(weight[x] for x in open_sources) for s in open_sources}
+        over = {s for s in open_sources if shares[s] > 2 * sizes[s]}
+        target |= {s: 2 * sizes[s] for s in over} if over else shares
+        open_sources = open_sources - over if over else set()
+    rows = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")
+    found = {r.source: (r.source_size, r.target) for r in mixing.source_targets(rows).collect()}
+    assert found == {s: (sizes[s], pytest.approx(target[s])) for s in names}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(["w"] * rng.randint(0, 40)), None, rng.choice(["a", "a", "b", "c", None]), "x") for i in range(3000)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -72,10 +73,10 @@ def test_language_on_held_out_documents(spark, sf01):
 
 
 def test_language_of_texts_without_letters(spark):
-    rows = [("some english words here", "en"), ("ein paar deutsche worte", "de"), (None, "en"), ("12 !", None), ("", None)]
-    docs = spark.createDataFrame(rows, "text string, lang string")
+    rows = [("some english words here", "en"), ("ein paar deutsche worte", "de"), (None, "en"), ("12 !", None), ("", None), ("½ ² Ⅷ", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string").withColumn("_p", F.lit(1)).withColumn("score", F.lit("old"))
     judged = language_id.with_language(docs, language_id.learn_dictionaries(docs)).collect()
-    assert [r.lang_pred for r in judged] == ["en", "de", "und", "und", "und"] and all(0 <= r.score <= 1 for r in judged)
+    assert [r.lang_pred for r in judged] == ["en", "de", "und", "und", "und", "und"] and all(0 <= r.score <= 1 and r._p == 1 for r in judged)
     assert language_id.keep_identified(docs).count() == 2 and language_id.keep_identified(docs.limit(0)).count() == 0
 
 
@@ -144,6 +145,32 @@ def test_main_text_of_a_page_with_everything():
     assert main_text.main_text(None, model) == main_text.main_text("", model) == main_text.main_text("<nav><a>Home</a></nav>", model) == ""
 
 
+def test_main_text_of_odd_tags():
+    model, text = main_text.default_model(), "This sentence is one of the article's own and goes on for a while."
+    for tag in ("<p title=don't>", '<p class="x>', "<p class='x>", '<p data-a="1>2" b=\'<i>\'>', "<p a = \"b>c\" >", "<!--><p>", "</ x><p>", "<p a=1/b='>"):
+        page = f'<body><article>{tag}{text}</p><p id="second">{text}</p></article></body>'
+        assert main_text.main_text(page, model) == f"{text}\n\n{text}", tag
+
+
+def test_pages_with_many_stray_tags_take_time_in_proportion():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        main_text.leaf_blocks("<div>" * n + "x" + "</p>" * n + "<b><div>" + "<i>" * n + "</b>" * n + "<p class='x>" * n + "<a b= " * n)
+        return time.process_time() - start
+    seconds(100)
+    assert seconds(32_000) < 40 * seconds(4_000)
+
+
+def test_toxicity_on_held_out_documents(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    judged = toxicity.with_toxicity(docs.where(held_out).select("doc_id", "text"), toxicity.fit_chain(docs, labels.where(~held_out)))
+    found = judged.join(labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id") \
+                  .select((F.col("toxicity")[1] >= 0.5).alias("said"), (F.col("toxic") == 1).alias("is")).toPandas()
+    assert found["is"].sum() > 30
+    assert (found.said & found["is"]).sum() > 0.8 * found["is"].sum() and (found.said & ~found["is"]).sum() < 0.02 * len(found)
+
+
 def test_urls_match_plain_rules(spark):
     rng = random.Random(4)
     urls = [f"http://{h}{p}{q}" for h in ("example.com", "www.example.com", "WWW.Example.com", "a.www.example.com", "x.net", "net", "notnet", "com", "")

@@ -477,13 +477,21 @@ def score_with_saved_detectors(spark: SparkSession, root: str) -> DataFrame:
 
 # Images.
 
-def _images(spark, root, fail_fast=False):
-    return im.ingest_images(_samples(spark, root), _t(spark, root, "image_blobs"), fail_fast)
+def _prepared_images(spark, root, samples):
+    """Tensors of those `samples` that a benchmark uses; no other image is decoded."""
+    constants = _t(spark, root, "image_constants")
+    own = constants.select("id_dataset", F.col("id_dataset").alias("dataset"))
+    other = distinct_pairs(_t(spark, root, "ood_benchmarks")).select("id_dataset", F.col("ood_dataset").alias("dataset"))
+    uses = F.broadcast(own.unionByName(other).distinct())
+    used = samples.alias("s").join(uses.alias("u"), F.expr(
+        "s.dataset = u.dataset AND (s.split = 'test' OR u.dataset = u.id_dataset)"), "left_semi")
+    images = im.ingest_images(used, _t(spark, root, "image_blobs"))
+    return im.preprocess_images(images.join(uses, on="dataset").where("split = 'test' OR dataset = id_dataset"), constants)
 
 
 def ingest_images(spark: SparkSession, root: str) -> DataFrame:
     """Decoded RGB pixels per sample, with missing and broken files marked."""
-    return _images(spark, root).drop("path")
+    return im.ingest_images(_samples(spark, root), _t(spark, root, "image_blobs")).drop("path")
 
 
 def cross_split_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -497,12 +505,7 @@ def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
     Each ID dataset's own images and the test images of its paired OOD datasets
     are prepared with the ID dataset's constants.
     """
-    constants = _t(spark, root, "image_constants")
-    own = constants.select("id_dataset", F.col("id_dataset").alias("dataset"))
-    other = distinct_pairs(_t(spark, root, "ood_benchmarks")).select("id_dataset", F.col("ood_dataset").alias("dataset"))
-    uses = F.broadcast(own.unionByName(other).distinct())
-    images = _images(spark, root).join(uses, on="dataset").where("split = 'test' OR dataset = id_dataset")
-    return im.preprocess_images(images, constants)
+    return _prepared_images(spark, root, _samples(spark, root))
 
 
 def extract_features(spark: SparkSession, root: str) -> DataFrame:
@@ -512,8 +515,9 @@ def extract_features(spark: SparkSession, root: str) -> DataFrame:
 
 def image_ood_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """How well classifiers and logit detectors do straight from image files."""
-    return bm.image_ood_benchmark(preprocess_images(spark, root), _t(spark, root, "network_weights"),
-                                  _samples(spark, root), _t(spark, root, "ood_benchmarks"))
+    samples = _samples(spark, root).where("split = 'test'")
+    return bm.image_ood_benchmark(_prepared_images(spark, root, samples), _t(spark, root, "network_weights"),
+                                  samples, _t(spark, root, "ood_benchmarks"))
 
 
 def layer_pooling_benchmark(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,7 @@ def fit_and_scored(rows: pd.DataFrame):
     return fit, scored
 
 
-def mahalanobis(root: str, relative: bool = False) -> dict:
+def mahalanobis(root: str, relative: bool = False, eps: float = 0.0) -> dict:
     rows = last_layer(root)
     C = num_classes(root)
     out = {}
@@ -79,11 +79,15 @@ def mahalanobis(root: str, relative: bool = False) -> dict:
         D = X - mus[[classes.index(y) for y in labels]]
         P = np.linalg.pinv(D.T @ D / len(X), rcond=1e-10)
         Q = mat(scored)
+        F = mat(fit)
+        mu0 = F.mean(0)
+        P0 = np.linalg.pinv((F - mu0).T @ (F - mu0) / len(F), rcond=1e-10)
+        if eps:  # each entry moves by eps against the slope of the row's own score
+            nearest = np.stack([np.einsum("ij,jk,ik->i", Q - m, P, Q - m) for m in mus], axis=1).argmin(1)
+            slope = np.vstack([2 * P @ (q - mus[c]) - relative * 2 * P0 @ (q - mu0) for q, c in zip(Q, nearest)])
+            Q = Q - eps * np.sign(slope)
         md = np.stack([np.einsum("ij,jk,ik->i", Q - m, P, Q - m) for m in mus], axis=1).min(1)
         if relative:
-            F = mat(fit)
-            mu0 = F.mean(0)
-            P0 = np.linalg.pinv((F - mu0).T @ (F - mu0) / len(F), rcond=1e-10)
             md = md - np.einsum("ij,jk,ik->i", Q - mu0, P0, Q - mu0)
         out.update(dict(zip(scored.feat_id.values, md)))
     return out
@@ -201,7 +205,7 @@ def vim(root: str, levels=(0.9, 0.95, 0.99)) -> dict:
     return out
 
 
-def she(root: str) -> dict:
+def she(root: str, eps: float = 0.0) -> dict:
     rows = last_layer(root)
     H = heads(root)
     out = {}
@@ -217,7 +221,7 @@ def she(root: str) -> dict:
         Q = mat(scored)
         pq = np.argmax(Q @ W.T + b, axis=1)
         for fid, x, c in zip(scored.feat_id.values, Q, pq):
-            out[fid] = -(x @ means[c]) if c in means else None
+            out[fid] = -((x + eps * np.sign(means[c])) @ means[c]) if c in means else None
     return out
 
 

@@ -75,6 +75,16 @@ def test_she(spark, root):
     _close(got, ref.she(root), 1e-6)
 
 
+@pytest.mark.parametrize("method, eps, want", [
+    ("mahalanobis", 0.002, lambda root: ref.mahalanobis(root, eps=0.002)),
+    ("rmds", 0.0014, lambda root: ref.mahalanobis(root, relative=True, eps=0.0014)),
+    ("she", 0.0014, lambda root: ref.she(root, eps=0.0014))])
+def test_perturbed_scores(spark, root, method, eps, want):
+    rows = jobs.feature_perturbation(spark, root).where(f"method = '{method}'").collect()
+    assert {r.eps for r in rows} == {eps}
+    _close({r.feat_id: r.score for r in rows}, want(root), 1e-5)
+
+
 def test_approx_dknn_is_within_its_bound_for_every_model(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     exact = {r.feat_id: r for r in jobs.dknn_scores(spark, root).where("k = 10").collect()}

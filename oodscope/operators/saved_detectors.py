@@ -1,7 +1,7 @@
 """Feature detectors that are fitted and calibrated once, saved, and then score any rows.
 
 A saved set is a folder of Parquet tables: `arrays` holds each model's fitted means,
-matrices and head under their names, `bank` the normalised training vectors
+matrices and head under their names, `bank` the training vectors
 of the nearest-neighbour detector, `layers` the layer that each model is scored on and
 `thresholds` the score from which each detector raises an alarm. Scoring reads
 nothing else, so training data may be gone by then.
@@ -23,7 +23,7 @@ from oodscope.operators.catalog import heads as dedup_heads
 from oodscope.operators.catalog import layer_predicate, scored_layers
 from oodscope.operators.features import head_logits, last_layer_rows
 from oodscope.operators.metrics import usable
-from oodscope.operators.neighbors import knn_distances, l2_normalized
+from oodscope.operators.neighbors import knn_distances
 from oodscope.operators.run_comparison import false_alarm_thresholds
 from oodscope.operators.validation import valid_activations
 
@@ -116,7 +116,7 @@ def fit_and_save(spark: SparkSession, acts: DataFrame, packs: DataFrame, splits:
     fit = rows.where("split = 'train'")
     scored_layers(packs).write.parquet(os.path.join(folder, "layers"))
     save_arrays(spark, _fit(spark, fit, splits, heads), os.path.join(folder, "arrays"))
-    (fit.select(*KEYS, F.col("feat_id").alias("bank_id"), l2_normalized(F.col("activation")).alias("vec"))
+    (fit.select(*KEYS, F.col("feat_id").alias("bank_id"), F.col("activation").alias("vec"))
      .write.parquet(os.path.join(folder, "bank")))
     scores = SavedDetectors(spark, folder).score_valid(rows.where("split = 'val'"))
     thresholds = false_alarm_thresholds(scores.where(usable(F.col("score"))), [*KEYS, "method"], percent)
@@ -148,8 +148,8 @@ class SavedDetectors:
 
         scores = map_by_key(rows.select(*COLUMNS, "activation"), KEYS, "feat_id long, id_dataset string, model string, dataset string, "
                                                                        "sample_id long, method string, score double", fn)
-        queries = rows.select(*KEYS, "feat_id", l2_normalized(F.col("activation")).alias("vec"))
-        near = rows.select(*COLUMNS).join(knn_distances(spark, queries, bank, KEYS, 1), on="feat_id", how="left").select(
+        queries = rows.select(*KEYS, "feat_id", F.col("activation").alias("vec"))
+        near = rows.select(*COLUMNS).join(knn_distances(spark, queries, bank, KEYS, 1, unit=True), on="feat_id", how="left").select(
             *COLUMNS, F.lit("dknn").alias("method"), F.get("dists", F.lit(0)).alias("score"))
         return scores.withColumn("score", F.nanvl("score", F.lit(None).cast("double"))).unionByName(near)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from oodscope.functions.kernels import map_by_key
+from oodscope.operators import neighbors as nb
 
 
 def test_kernels_see_a_few_rows_at_a_time(spark):
@@ -13,3 +14,21 @@ def test_kernels_see_a_few_rows_at_a_time(spark):
     sizes = map_by_key(rows, ["key"], "key string, n long", lambda key, part: pd.DataFrame({"key": [key[0]], "n": [len(part)]})).toPandas()
     assert sizes.n.max() <= 256
     assert sizes.groupby("key").n.sum().to_dict() == {"a": 1000, "b": 2000}
+
+
+def test_narrow_vectors_share_one_block(spark, monkeypatch):
+    """Each vector then moves once instead of once for every few thousand rows of the other side."""
+    monkeypatch.setattr(nb, "_topk_block", lambda *_: lambda q, b: pd.DataFrame({"feat_id": [len(q)], "dists": [[float(len(b))]]}))
+    queries = spark.range(9000).selectExpr("'m' AS key", "id AS feat_id", "array(1.0D, double(id)) AS vec")
+    bank = queries.withColumnRenamed("feat_id", "bank_id")
+    assert [tuple(r) for r in nb.knn_distances(spark, queries, bank, ["key"], 1).collect()] == [(9000, [9000.0])]
+
+
+def test_neighbours_of_raw_vectors_are_those_of_unit_vectors():
+    rng = np.random.default_rng(3)
+    Q, B = rng.standard_normal((70, 5)), rng.standard_normal((9001, 5))
+    Q[0] = B[0] = 0.0
+    found = nb._topk_block(10, "feat_id", True)(pd.DataFrame({"feat_id": range(70), "vec": list(Q)}), pd.DataFrame({"bvec": list(B)}))
+    unit = [X / np.maximum(np.linalg.norm(X, axis=1, keepdims=True), 1e-300) for X in (Q, B)]
+    want = np.sort(np.linalg.norm(unit[0][:, None] - unit[1][None], axis=2), axis=1)[:, :10]
+    assert np.allclose(np.stack(found["dists"]), want, atol=1e-9)

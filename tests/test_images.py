@@ -13,7 +13,7 @@ import pytest
 
 from oodscope import jobs
 from oodscope.sources.png import BrokenImage, decode_png, encode_png
-from oodscope.sources.images import ingest_images, preprocess_array
+from oodscope.sources.images import _decoder, ingest_images, preprocess_array
 
 
 def _chunk(kind: bytes, body: bytes) -> bytes:
@@ -139,3 +139,10 @@ def test_malformed_palette_or_header_is_broken(kind, body):
     chunk = struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
     with pytest.raises(BrokenImage):
         decode_png(good[:33] + chunk + good[33:])
+
+
+def test_images_are_decoded_a_few_at_a_time():
+    content = encode_png(np.zeros((4, 4, 3), dtype=np.uint8))
+    frames = list(_decoder(False)([pd.DataFrame({"sample_id": range(1000), "content": [content] * 1000})]))
+    assert max(map(len, frames)) <= 256
+    assert [i for f in frames for i in f.sample_id] == list(range(1000))

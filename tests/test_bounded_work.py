@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from oodscope.functions.kernels import map_by_key
 from oodscope.operators import neighbors as nb
@@ -24,11 +25,12 @@ def test_narrow_vectors_share_one_block(spark, monkeypatch):
     assert [tuple(r) for r in nb.knn_distances(spark, queries, bank, ["key"], 1).collect()] == [(9000, [9000.0])]
 
 
-def test_neighbours_of_raw_vectors_are_those_of_unit_vectors():
+@pytest.mark.parametrize("k", [1, 10])
+def test_neighbours_of_raw_vectors_are_those_of_unit_vectors(k):
     rng = np.random.default_rng(3)
     Q, B = rng.standard_normal((70, 5)), rng.standard_normal((9001, 5))
     Q[0] = B[0] = 0.0
-    found = nb._topk_block(10, "feat_id", True)(pd.DataFrame({"feat_id": range(70), "vec": list(Q)}), pd.DataFrame({"bvec": list(B)}))
+    found = nb._topk_block(k, "feat_id", True)(pd.DataFrame({"feat_id": range(70), "vec": list(Q)}), pd.DataFrame({"bvec": list(B)}))
     unit = [X / np.maximum(np.linalg.norm(X, axis=1, keepdims=True), 1e-300) for X in (Q, B)]
-    want = np.sort(np.linalg.norm(unit[0][:, None] - unit[1][None], axis=2), axis=1)[:, :10]
+    want = np.sort(np.linalg.norm(unit[0][:, None] - unit[1][None], axis=2), axis=1)[:, :k]
     assert np.allclose(np.stack(found["dists"]), want, atol=1e-9)

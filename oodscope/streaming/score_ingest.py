@@ -42,7 +42,9 @@ def ingest_batch(batch: DataFrame, store: str) -> None:
     if (stored := _stored(batch.sparkSession, store)) is not None:
         uids = [r.uid for r in rows.select("uid").distinct().collect()]
         rows = rows.join(stored.where(F.col("uid").isin(uids)).select("score_id"), on="score_id", how="left_anti")
-    rows.write.mode("append").partitionBy("uid").parquet(store)
+    # A run's rows are brought together first: if every task wrote to every run's folder, there would be tasks times
+    # runs files, and each reader has to list them all. Only runs too large for a task are split.
+    rows.hint("rebalance", "uid").write.mode("append").partitionBy("uid").parquet(store)
 
 
 def start_score_ingest(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):

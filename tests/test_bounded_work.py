@@ -25,6 +25,19 @@ def test_narrow_vectors_share_one_block(spark, monkeypatch):
     assert [tuple(r) for r in nb.knn_distances(spark, queries, bank, ["key"], 1).collect()] == [(9000, [9000.0])]
 
 
+def test_each_query_gets_one_list_however_many_blocks_its_bank_has(spark):
+    """The lists of separate blocks would have to be shuffled, and are larger than the vectors."""
+    queries = spark.range(40).selectExpr("'m' AS key", "id AS feat_id", "array(double(id)) AS vec")
+    spark.conf.set("oodscope.knnBlockRows", "7")
+    try:
+        found = nb.knn_distances(spark, queries, queries.withColumnRenamed("feat_id", "bank_id"), ["key"], 3)
+    finally:
+        spark.conf.unset("oodscope.knnBlockRows")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("InPandas")]
+    assert {r.feat_id: r.dists for r in found.collect()} == {i: [0.0, 1.0, 2.0 if i in (0, 39) else 1.0] for i in range(40)}
+
+
 @pytest.mark.parametrize("k", [1, 10])
 def test_neighbours_of_raw_vectors_are_those_of_unit_vectors(k):
     rng = np.random.default_rng(3)

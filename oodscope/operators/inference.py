@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oodscope.functions.kernels import ModelStates
+from oodscope.functions.kernels import ModelStates, map_few
 
 Model = Callable[[np.ndarray], dict]
 _SESSIONS: dict = {}
@@ -94,7 +94,7 @@ def extract_features(tensors: DataFrame, model: Model, model_name: str,
         for pdf in batches:
             yield from _outputs(pdf, model, model_name, layers, batch_rows)
 
-    return tensors.select(*TENSOR_COLUMNS).mapInPandas(run, FEATURE_SCHEMA)
+    return map_few(tensors.select(*TENSOR_COLUMNS), run, FEATURE_SCHEMA, batch_rows)
 
 
 def network_features(tensors: DataFrame, weights: DataFrame, layers: Sequence[str] | None = None,
@@ -115,7 +115,7 @@ def network_features(tensors: DataFrame, weights: DataFrame, layers: Sequence[st
                 for name, rows in (states.get((id_dataset,)) or {}).items():
                     yield from _outputs(part, network(rows), name, layers, batch_rows)
 
-    return tensors.select(*TENSOR_COLUMNS).mapInPandas(run, FEATURE_SCHEMA)
+    return map_few(tensors.select(*TENSOR_COLUMNS), run, FEATURE_SCHEMA, batch_rows)
 
 
 def logits_table(features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oodscope.functions.kernels import few_at_once
+from oodscope.functions.kernels import few_at_once, map_few
 from oodscope.sources.png import BrokenImage, decode_png
 
 DECODED = "status string, width int, height int, rgb binary"
@@ -59,9 +59,7 @@ def ingest_images(samples: DataFrame, blobs: DataFrame, fail_fast: bool = False)
     b = first_blob_per_path(blobs).select("path", "content")
     j = samples.select("dataset", "split", "sample_id", "path").join(b, on="path", how="left")
     schema = "dataset string, split string, sample_id long, path string, " + DECODED
-    out = j.select("dataset", "split", "sample_id", "path", "content").mapInPandas(
-        _decoder(fail_fast), schema=schema)
-    return out
+    return map_few(j.select("dataset", "split", "sample_id", "path", "content"), _decoder(fail_fast), schema)
 
 
 def image_rejects(images: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def preprocess_images(images: DataFrame, constants: DataFrame) -> DataFrame:
     j = images.where(F.col("status") == "ok").join(F.broadcast(constants), on="id_dataset")
 
     def run(batches):
-        for pdf in (piece for batch in batches for piece in few_at_once(batch)):
+        for pdf in batches:
             tensors = [preprocess_array(r.rgb, int(r.width), int(r.height), int(r.pre_size),
                                         int(r.image_size), r.mean, r.std)
                        for r in pdf.itertuples(index=False)]
@@ -149,10 +147,10 @@ def preprocess_images(images: DataFrame, constants: DataFrame) -> DataFrame:
             out["tensor"] = tensors
             yield out
 
-    return j.select("id_dataset", "dataset", "split", "sample_id", "rgb", "width", "height",
-                    "pre_size", "image_size", "mean", "std").mapInPandas(
-        run, "id_dataset string, dataset string, split string, sample_id long, "
-             "shape array<int>, tensor array<float>")
+    return map_few(j.select("id_dataset", "dataset", "split", "sample_id", "rgb", "width", "height",
+                            "pre_size", "image_size", "mean", "std"),
+                   run, "id_dataset string, dataset string, split string, sample_id long, "
+                        "shape array<int>, tensor array<float>")
 
 
 CROSS_SPLIT_OVERLAP_SQL = """

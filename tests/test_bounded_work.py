@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from oodscope.functions.kernels import map_by_key
+from oodscope.functions.kernels import map_by_key, map_few
 from oodscope.operators import neighbors as nb
 
 
@@ -17,6 +17,14 @@ def test_kernels_see_a_few_rows_at_a_time(spark):
     assert sizes.groupby("key").n.sum().to_dict() == {"a": 1000, "b": 2000}
 
 
+def test_wide_rows_leave_their_arrow_batch_a_few_at_a_time(spark):
+    rows = spark.range(3000).selectExpr("if(id = 5, null, id + 9007199254740993) AS id", "array(float(id)) AS tensor").coalesce(1)
+
+    found = map_few(rows, lambda parts: (part.assign(n=len(part)) for part in parts), "id long, tensor array<float>, n long").collect()
+    assert max(r.n for r in found) <= 256
+    assert [(r.id, r.tensor) for r in found] == [(None if i == 5 else i + 9007199254740993, [float(i)]) for i in range(3000)]
+
+
 def test_narrow_vectors_share_one_block(spark, monkeypatch):
     """Each vector then moves once instead of once for every few thousand rows of the other side."""
     monkeypatch.setattr(nb, "_topk_block", lambda *_: lambda q, b: pd.DataFrame({"feat_id": [len(q)], "dists": [[float(len(b))]]}))

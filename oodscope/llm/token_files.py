@@ -9,7 +9,6 @@ it wants, and never touches the tokens to learn lengths and positions.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,12 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from oodscope.config import run_folder
-from oodscope.llm.texts import Remembered, slabs
+from oodscope.llm.texts import Remembered
 
 # The id that ends each document.
 END_ID = 2
 # Distinct units of text whose ids a Python worker remembers.
 MEMO_WORDS = 400_000
+# Bytes of text that are cut into units at a time.
+SLAB_BYTES = 4 << 20
 # Token lists repeat few values, so they get a dictionary; ids and positions rise, so they get deltas.
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -46,43 +47,104 @@ LAYOUT = {
 _SHOWN = dict(zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512)))
 
 
+def _kinds() -> np.ndarray:
+    """The kind of each byte: white space, sign, apostrophe, ASCII letter or digit, part of any other character."""
+    kinds = np.full(256, 1, np.uint8)
+    kinds[[9, 10, 11, 12, 13, 32]] = 0
+    kinds[ord("'")] = 2
+    kinds[[b for b in range(128) if chr(b).isalnum()]] = 3
+    kinds[128:] = 4
+    return kinds
+
+
+_KINDS = _kinds()
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Whether a unit starts at a byte of the second kind that follows one of the first. An apostrophe may be
+# part of the ending after it ('s, 'll), and other characters may be signs or change the letter before them.
+_STARTS = np.zeros((5, 5), bool)
+_STARTS[0, 1:] = _STARTS[3, 1:3] = _STARTS[1, 3] = True
+_STARTS_AFTER_SPACE = np.zeros((5, 5), bool)
+_STARTS_AFTER_SPACE[0, 1:] = True
+
+
 class WordEncoder:
     """Encodes texts in units of a word or less, remembering the ids of those seen before.
 
     Exact for tokenizers that ignore white space and case and part letters and digits from
     signs before anything else: no token then spans two units, and a text's ids are those
-    of its units in turn. Where a sign could belong to the letter before it, or where special
-    tokens may be spelled out, units are whole words.
+    of its units in turn. Texts are cut and put together again as whole arrays; only the
+    distinct units among them are looked up one by one. Where special tokens may be spelled
+    out, units are whole words as written.
     """
 
-    words = re.compile(r"[^ \n]+")
-    units = re.compile(r"[^\w \n]*\w+|[^\w \n]+")
-    unclear = re.compile(r"[^\x00-\x7f\w](?<=\w.)|[_İ]|<\|")
-
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known = Remembered(self._unit)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text as little-endian 32-bit integers."""
-        out: list[bytes] = []
-        for part in slabs(text):
-            self.known.forget(MEMO_WORDS)
-            split = self.words if self.unclear.search(part) else self.units
-            out += map(self.known.__getitem__, split.findall(part))
-        return b"".join(out)
-
-    def _unit(self, unit: str) -> bytes:
-        if unit.isascii() and (lower := unit.lower()) != unit:
-            return self.known[lower]
-        if unit.isalpha() and unit == unit.lower() and is_normalized("NFC", unit):
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (UTF-8) in turn, and how many each text has."""
+        found, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        for numbers, parts in _slabs(texts):
+            ids, counts = self._slab(parts)
+            found.append(ids)
+            np.add.at(sizes, numbers, counts)
+        return np.concatenate(found), sizes
+
+    def _slab(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        self.known.forget(MEMO_WORDS)
+        joined = b" " + b" ".join(parts)
+        written, special = np.frombuffer(joined, np.uint8), b"<|" in joined
+        kinds = _KINDS[written]
+        starts = np.flatnonzero((_STARTS_AFTER_SPACE if special else _STARTS).ravel()[kinds[:-1] * 5 + kinds[1:]]) + 1
+        if special:
+            letters = written
+        else:
+            letters = _LOWER[written]
+            # A mark may combine with a capital in another way than with the small letter.
+            marked = np.flatnonzero(kinds[1:] == 4)
+            letters[marked] = written[marked]
+        shown = kinds > 0
+        before = np.cumsum(shown, dtype=np.int32)
+        offsets = np.append(before[starts] - 1, before[-1]).astype(np.int32)
+        units = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters[shown])])
+        units = units.dictionary_encode()
+        ids = [self.known[unit] for unit in units.dictionary.to_pylist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        # Ids up to each unit, and from them up to each part.
+        in_turn = lists.take(units.indices)
+        part_ends = np.searchsorted(starts, np.cumsum([len(part) + 1 for part in parts]))
+        return in_turn.flatten().to_numpy(), np.diff(in_turn.offsets.to_numpy()[part_ends], prepend=0)
+
+    def _unit(self, written: bytes) -> bytes:
+        unit, small = written.decode(), written.isalpha() and written.islower()
+        if small or unit.isalpha() and unit == unit.lower() and is_normalized("NFC", unit):
             # Nothing is left to normalise or to split: the merges alone take a third of the time.
-            return array("i", [token.id for token in self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_SHOWN))]).tobytes()
+            shown = unit if small else written.decode("latin-1").translate(_SHOWN)
+            return array("i", [token.id for token in self.tokenizer.model.tokenize(shown)]).tobytes()
         return array("i", self.tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
 
 
+def _slabs(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts in slabs of about SLAB_BYTES, as numbers of texts and their parts; long texts are cut at spaces."""
+    numbers, parts, size = [], [], 0
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            end = text.find(b" ", start + SLAB_BYTES - size) if len(text) - start > SLAB_BYTES - size else -1
+            end = len(text) if end < 0 else end
+            numbers.append(number)
+            parts.append(text[start:end])
+            size, start = size + end - start, end
+            if size >= SLAB_BYTES:
+                yield numbers, parts
+                numbers, parts, size = [], [], 0
+    if parts:
+        yield numbers, parts
+
+
 @cache
 def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
@@ -97,17 +159,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                some = batch.slice(k, 500)
-                ids = [encoder.encode(text or "") + end for text in some["text"].to_pylist()]
-                sizes = np.array([len(x) // 4 for x in ids])
+            for k in range(0, batch.num_rows, 5000):
+                some = batch.slice(k, 5000)
+                ids, sizes = encoder.encode([text or b"" for text in some["text"].cast(pa.binary()).to_pylist()])
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
                 ends = np.cumsum(sizes)
-                tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], pa.array(np.full(len(ids), part, np.int32)),
+                    [some["doc_id"], pa.array(np.full(len(sizes), part, np.int32)),
                      pa.array(start + ends - sizes), pa.array(sizes), tokens],
                     ["doc_id", "part", "start_in_part", "n_tokens", "tokens"])
                 start += int(ends[-1])

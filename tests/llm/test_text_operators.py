@@ -67,6 +67,38 @@ def test_token_files_round_trip(spark, tmp_path):
     assert columns["doc_id"].has_offset_index and columns["doc_id"].has_column_index
 
 
+def test_token_ids_of_odd_units_in_small_slabs(monkeypatch):
+    from tokenizers import Tokenizer
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder, draw = Tokenizer.from_file(tokenizer_file), token_files.WordEncoder(tokenizer_file), random.Random(3)
+    pieces = ["'", "'s", "'LL", "\u2019", "\u2014", "a", "J", "\u030c", "\u0301", "I", "\u0130", "\u03a3", "\u00e9", "\u212a", "_", ".", "=", "\u0338",
+              "<|endoftext|>", "<|ENDOFTEXT|>", "7", "\u00bd", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u4e2d", "word"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(15))) for _ in range(3000)]
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    for size in (5, 300, 1 << 20):
+        monkeypatch.setattr(token_files, "SLAB_BYTES", size)
+        ids, sizes = encoder.encode([text.encode() for text in texts])
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, unit):
+            self.asked += 1
+            return super().__getitem__(unit)
+
+        def forget(self, limit):
+            pass
+
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.known = Counted({b"red": b"\1\0\0\0", b"kite": b"\2\0\0\0\3\0\0\0"})
+    ids, sizes = encoder.encode([b"Red kite red", b"", b"kite " * 1000])
+    assert ids.tolist() == [1, 2, 3, 1] + [2, 3] * 1000 and sizes.tolist() == [4, 0, 2000]
+    assert encoder.known.asked == 2
+
+
 def test_language_on_held_out_documents(spark, sf01):
     judged = language_id.document_languages(spark, sf01).where("held_out").join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.93
